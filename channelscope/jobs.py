@@ -319,3 +319,39 @@ def prediction_label_agreement_job(spark, root, cfg=DEFAULT_CONFIG):
 
 def prediction_drift_job(spark, root, threshold: float = 0.2):
     return evaluation.prediction_drift(load_source(spark, root, "prediction_log"), threshold)
+
+
+# ---------------------------------------------------------------- current-state tables and CSV files
+
+def retail_sales_upsert_job(spark, batches, output_dir: str | None = None):
+    """Merge (batch_id, rows) sales batches, in load_ts order, into a current sales table."""
+    from channelscope.plans.upserts import retail_sales_upsert
+
+    return retail_sales_upsert(spark, output_dir or fresh_folder(spark, "retail_sales_current"), batches)
+
+
+def market_factors_upsert_job(spark, batches, output_dir: str | None = None):
+    """Merge (batch_id, rows) factor batches, in recorded_at order, into the current factors."""
+    from channelscope.plans.upserts import market_factors_upsert
+
+    return market_factors_upsert(spark, output_dir or fresh_folder(spark, "market_factors_current"), batches)
+
+
+def feature_table_csv_round_trip_job(spark, root, output_dir: str | None = None, cfg=DEFAULT_CONFIG):
+    """Write the feature table as CSV with a header (replacing the target) and read it back
+    with the feature table's declared schema."""
+    from channelscope.schemas import FEATURE_TABLE_SCHEMA
+    from channelscope.sources.csv import read_csv, write_csv
+
+    out = output_dir or fresh_folder(spark, "feature_table_csv")
+    write_csv(feature_table(spark, root, cfg, checkpoint=True), out)
+    back = read_csv(spark, out, FEATURE_TABLE_SCHEMA)
+    return back.select("week_start", "city_id", "optimal_channel", "city_name", "festival")
+
+
+def csv_encoding_fallback_read_job(spark, paths, columns=("city_id", "city_name", "state", "city_tier",
+                                                          "per_capita_income", "updated_at")):
+    """Read CSV files of unknown encoding (UTF-8 if valid, else ISO-8859-1) as text columns."""
+    from channelscope.sources.csv import read_csv_with_fallback
+
+    return read_csv_with_fallback(spark, paths, list(columns))

@@ -1,0 +1,100 @@
+"""Merging arriving batches into a current table keyed by some columns.
+
+The table lives in a folder as numbered parquet snapshots (`v000001`, `v000002`, ...)
+and a ledger of the batches merged so far (`_ledger`, one JSON row per batch).  A
+merge reads the newest snapshot, unions the batch, keeps the newest row per key and
+writes the next snapshot; only then is the batch appended to the ledger, so the ledger
+row is the commit point.  A job stopped between the two leaves an unreferenced snapshot
+folder and merges that batch again on restart, which gives the same rows.
+
+Replaying a batch that is already in the ledger is skipped, and because the newest row
+per key wins with a full tie-break, merging the same rows twice could not change the
+table anyway.  Batch boundaries do not matter for the same reason.
+
+Every step is a Spark job on any Hadoop filesystem: the folder should sit below the
+shared checkpoint folder or another location every executor reaches.
+"""
+
+from __future__ import annotations
+
+from typing import Iterable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
+
+from channelscope.operators.dedup import latest_per_key
+
+LEDGER_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.StringType()),
+    T.StructField("version", T.LongType()),
+])
+
+
+class KeyedTable:
+    """A current table with one row per key: the greatest by `order_by`, then `tie_break`."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: Sequence[str],
+                 order_by: Sequence[str], tie_break: Sequence[str] = ()):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.key = list(key)
+        self.order_by = list(order_by)
+        self.tie_break = list(tie_break)
+
+    def _ledger(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(LEDGER_SCHEMA).json(f"{self.root}/_ledger")
+        except AnalysisException:
+            return None
+
+    def merged_batches(self) -> dict:
+        """batch_id -> snapshot version it produced (one small row per merged batch)."""
+        ledger = self._ledger()
+        return {} if ledger is None else {r.batch_id: r.version for r in ledger.collect()}
+
+    def version(self) -> int:
+        """Newest committed snapshot number, 0 for an empty table."""
+        return max(self.merged_batches().values(), default=0)
+
+    def _snapshot(self, version: int) -> str:
+        return f"{self.root}/v{version:06d}"
+
+    def read(self) -> DataFrame:
+        """The current rows; an empty frame before the first merge."""
+        v = self.version()
+        if v == 0:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self._snapshot(v))
+
+    def merge(self, batch_id: str, batch: DataFrame, merged: dict | None = None) -> bool:
+        """Merge one batch; False when the ledger already holds it.
+
+        `merged` is the ledger as already read by the caller; it is updated in place.
+        """
+        merged = self.merged_batches() if merged is None else merged
+        if batch_id in merged:
+            return False
+        current = max(merged.values(), default=0)
+        rows = batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        if current:
+            rows = self.spark.read.schema(self.schema).parquet(self._snapshot(current)).unionByName(rows)
+        newest = latest_per_key(rows, self.key, self.order_by, self.tie_break)
+        newest.write.mode("overwrite").parquet(self._snapshot(current + 1))
+        entry = self.spark.createDataFrame([(batch_id, current + 1)], LEDGER_SCHEMA)
+        entry.coalesce(1).write.mode("append").json(f"{self.root}/_ledger")
+        merged[batch_id] = current + 1
+        return True
+
+    def merge_all(self, batches: Iterable[tuple[str, DataFrame]]) -> DataFrame:
+        """Merge batches in the given order, skipping merged ones; return the current rows.
+
+        After a stop, calling this again with the same batches resumes after the last
+        committed one.
+        """
+        merged = self.merged_batches()
+        for batch_id, batch in batches:
+            self.merge(batch_id, batch, merged)
+        return self.read()
