@@ -8,6 +8,7 @@ below `output_dir`, which defaults to a fresh folder under spark.checkpoint.dir.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from channelscope.config import DEFAULT_CONFIG, ChannelConfig
 from channelscope.plans import cities as city_plans
@@ -355,3 +356,88 @@ def csv_encoding_fallback_read_job(spark, paths, columns=("city_id", "city_name"
     from channelscope.sources.csv import read_csv_with_fallback
 
     return read_csv_with_fallback(spark, paths, list(columns))
+
+
+# ---------------------------------------------------------------- the channel model
+
+def channel_model_training_job(spark, root, output_dir: str | None = None, cfg=DEFAULT_CONFIG,
+                               run_id: str = "channel-model"):
+    """Train the channel model on the feature table's train rows and evaluate it on the
+    holdout.  Writes below output_dir: the model with its input schema and label mapping
+    (`model`), a run record with parameters and metrics (`run`), the holdout confusion
+    counts (`confusion`) and the holdout predictions (`test_predictions`).  Returns the
+    metrics (metric, value)."""
+    from channelscope.plans import model as channel_model
+
+    out = output_dir or fresh_folder(spark, "channel_model")
+    trained, test = channel_model.train_channel_model(feature_table(spark, root, cfg, checkpoint=True))
+    test = write_table(test, f"{out}/test_predictions")
+    channel_model.save_model(trained, f"{out}/model")
+    metrics = write_table(channel_model.holdout_metrics(test), f"{out}/metrics")
+    write_table(channel_model.holdout_confusion(test), f"{out}/confusion")
+    params = {**channel_model.TREE_PARAMS, "test_fraction": 0.2, "split_seed": 42}
+    write_table(channel_model.run_record(run_id, metrics, params), f"{out}/run")
+    return metrics
+
+
+def channel_classifier_predict_job(spark, root, model_path: str, cfg=DEFAULT_CONFIG):
+    """Predict the optimal channel of every feature table row with a saved model."""
+    from channelscope.plans.model import ChannelModel
+
+    return ChannelModel.load(spark, model_path).predict(feature_table(spark, root, cfg, checkpoint=True))
+
+
+def model_round_trip_job(spark, root, model_path: str, output_dir: str | None = None, cfg=DEFAULT_CONFIG):
+    """Load a model, save it to a fresh folder, load that copy in a new session and compare
+    predictions on every feature table row: week_start, city_id, before, after."""
+    from channelscope.plans.model import ChannelModel, save_model
+
+    rows = feature_table(spark, root, cfg, checkpoint=True)
+    original = ChannelModel.load(spark, model_path)
+    copy_path = output_dir or fresh_folder(spark, "channel_model_copy")
+    save_model(original.pipeline, copy_path, original.schema)
+    fresh = spark.newSession()
+    reloaded = ChannelModel.load(fresh, copy_path)
+    before = original.predict(rows).withColumnRenamed("predicted_channel", "before")
+    after = reloaded.predict(rows).withColumnRenamed("predicted_channel", "after")
+    return before.join(after, ["week_start", "city_id"], "full")
+
+
+def batch_channel_scoring_job(spark, paths, model_path: str, output_dir: str | None = None):
+    """Score CSV files of feature rows (bound by header name) with a saved model.
+
+    Predictions are written partitioned by their source file and returned: source_file,
+    week_start, city_id, predicted_channel.
+    """
+    from channelscope.plans.model import KEYS, ChannelModel
+    from channelscope.schemas import FEATURE_TABLE_SCHEMA
+    from channelscope.sources.csv import read_csv
+    from pyspark.sql import types as T
+
+    model = ChannelModel.load(spark, model_path)
+    wanted = set(model.schema.fieldNames()) | set(KEYS)
+    schema = T.StructType([f for f in FEATURE_TABLE_SCHEMA.fields if f.name in wanted])
+    rows = read_csv(spark, paths, schema)
+    scored = model.predict(rows, keep=("source_file", *KEYS))
+    out = output_dir or fresh_folder(spark, "batch_scores")
+    scored.write.mode("overwrite").partitionBy("source_file").parquet(out)
+    return spark.read.parquet(out).select("source_file", *KEYS, "predicted_channel")
+
+
+def best_run_registration_job(spark, root, model_name: str = "channel-model", output_dir: str | None = None):
+    """Register the latest experiment's best run as the next version of model_name.
+
+    Fails when no run of the latest experiment records f1_score.  Appends the new version
+    row, shaped like model_versions, to `output_dir/model_versions` and returns it.
+    """
+    model_runs, versions = _load(spark, root, "model_runs", "model_versions")
+    row = runs.best_run_registration(model_runs, versions, model_name)
+    out = output_dir or fresh_folder(spark, "registrations")
+    registered = write_table(row, f"{out}/registration")
+    if registered.isEmpty():
+        raise runs.RegistrationError("no run of the latest experiment records f1_score")
+    version_rows = registered.select(
+        F.concat_ws(":", "model_name", F.col("version").cast("string")).alias("version_id"), "model_name",
+        "version", F.current_timestamp().alias("created_at"), "source_path", "run_id")
+    version_rows.write.mode("append").parquet(f"{out}/model_versions")
+    return registered
