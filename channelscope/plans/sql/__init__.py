@@ -9,10 +9,22 @@ from __future__ import annotations
 from importlib import resources
 
 
+# Streaming jobs whose final table equals a batch query over every row read.
+SAME_AS_BATCH = {
+    "weekly_channel_sales_stream": "weekly_channel_sales",
+    "competitor_brand_weekly_stream": "competitor_brand_weekly",
+    "prediction_accuracy_stream": "accuracy_by_version",
+}
+
+
 def reference_sql() -> dict:
-    """Query name -> SQL text, for every .sql file in this package."""
+    """Query name -> SQL text, for every .sql file in this package and the streaming
+    jobs that end equal to one of them."""
     out = {}
     for item in resources.files(__name__).iterdir():
         if item.name.endswith(".sql"):
             out[item.name[:-4]] = item.read_text(encoding="utf-8")
+    for stream, batch in SAME_AS_BATCH.items():
+        if batch in out:
+            out[stream] = out[batch]
     return dict(sorted(out.items()))

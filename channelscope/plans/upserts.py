@@ -30,6 +30,11 @@ def retail_sales_upsert(spark: SparkSession, root: str, batches: Iterable[tuple[
     return current_sales_table(spark, root).merge_all(batches)
 
 
+FACTOR_COLUMNS = ("week_start", "city_id", "record_id", "avg_temp_c", "rainfall_mm", "fuel_price",
+                  "consumer_confidence", "promo_intensity", "festival", "recorded_at")
+
+
 def market_factors_upsert(spark: SparkSession, root: str, batches: Iterable[tuple[str, DataFrame]]) -> DataFrame:
-    """Merge factor revisions (in recorded_at order) into the table at root; return its rows."""
-    return current_factors_table(spark, root).merge_all(batches)
+    """Merge factor revisions (in recorded_at order) into the table at root; return its rows
+    keyed by week and city."""
+    return current_factors_table(spark, root).merge_all(batches).select(*FACTOR_COLUMNS)
