@@ -1,0 +1,60 @@
+"""Keyed batch merges: newest wins, batch boundaries do not matter, replays change nothing."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from channelscope.operators.merge import KeyedTable
+from channelscope.plans.upserts import current_factors_table, current_sales_table
+from channelscope.schemas import SOURCE_SCHEMAS
+
+
+def _ts(h):
+    return dt.datetime(2024, 1, 1, h, tzinfo=dt.timezone.utc)
+
+
+def _sales(spark, rows):
+    return spark.createDataFrame(rows, SOURCE_SCHEMAS["retail_sales"])
+
+
+ROWS = [
+    (1, dt.date(2024, 1, 1), 10, 100, "E Commerce", 5.0, 1, _ts(1)),
+    (1, dt.date(2024, 1, 1), 10, 100, "E Commerce", 5.0, 1, _ts(1)),   # exact repeat
+    (2, None, None, None, None, None, None, _ts(2)),                   # all nulls but the key
+    (1, dt.date(2024, 1, 2), 11, 100, " q commerce ", 7.5, 2, _ts(3)),  # correction of sale 1
+    (3, dt.date(2024, 1, 3), 12, 101, "HoReCa", -2.0, -1, _ts(4)),     # a return
+]
+
+
+def _final(table: KeyedTable):
+    return sorted(tuple(r) for r in table.read().collect())
+
+
+def test_batch_boundaries_and_replays_do_not_matter(spark, scratch):
+    one = current_sales_table(spark, f"{scratch}/one")
+    one.merge_all([("all", _sales(spark, ROWS))])
+    many = current_sales_table(spark, f"{scratch}/many")
+    batches = [(str(i), _sales(spark, [r])) for i, r in enumerate(ROWS)]
+    many.merge_all(batches)
+    assert _final(one) == _final(many)
+    assert {r[0]: r[4] for r in _final(one)} == {1: " q commerce ", 2: None, 3: "HoReCa"}
+    # Replaying every batch after a restart leaves the table and its version as they were.
+    version = many.version()
+    many.merge_all(batches)
+    assert many.version() == version and _final(many) == _final(one)
+
+
+def test_factor_ties_go_to_the_largest_record_id(spark, scratch):
+    schema = SOURCE_SCHEMAS["market_factors"]
+    week = dt.date(2024, 1, 1)
+    rows = [(1, week, 5, 20.0, 1.0, 100.0, 0.5, 0.1, None, _ts(1)),
+            (2, week, 5, 21.0, 1.0, 100.0, 0.5, 0.1, "Holi", _ts(2)),
+            (3, week, 5, 22.0, 1.0, 100.0, 0.5, 0.1, "Diwali", _ts(2))]
+    ordered = [f.name for f in schema.fields]
+    df = spark.createDataFrame([dict(zip(["record_id", "week_start", "city_id", "avg_temp_c", "rainfall_mm",
+                                          "fuel_price", "consumer_confidence", "promo_intensity", "festival",
+                                          "recorded_at"], r)) for r in rows]).select(*ordered)
+    table = current_factors_table(spark, f"{scratch}/factors")
+    table.merge_all([("b1", df.filter("record_id = 3")), ("b2", df.filter("record_id < 3"))])
+    (row,) = table.read().collect()
+    assert row.record_id == 3 and row.festival == "Diwali"
