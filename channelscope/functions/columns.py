@@ -93,6 +93,33 @@ def row_mean(cols: Sequence) -> Column:
     return F.try_divide(total, present.cast("double"))
 
 
+def sql_name(name: str) -> str:
+    """A column name quoted for Spark SQL expression text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_double(value: float) -> str:
+    """A double literal in Spark SQL expression text."""
+    return f"{float(value)!r}D"
+
+
+def weighted_sum_sql(terms: Sequence[tuple]) -> str:
+    """weighted_sum as SQL text over (expression text, weight) pairs.
+
+    A plan with many weighted terms is handed to Spark as one expression per output
+    column (one call to F.expr) rather than one JVM call per operator.
+    """
+    parts = [f"({sql_double(w)} * ({text}))" for text, w in terms]
+    return "(" + " + ".join(parts) + ")"
+
+
+def row_mean_sql(texts: Sequence[str]) -> str:
+    """row_mean as SQL text: mean across expressions, skipping nulls; null when all are null."""
+    total = " + ".join(f"coalesce(({t}), 0.0D)" for t in texts)
+    present = " + ".join(f"(CASE WHEN ({t}) IS NOT NULL THEN 1 ELSE 0 END)" for t in texts)
+    return f"try_divide({total}, CAST({present} AS DOUBLE))"
+
+
 def row_argmax(named_cols: Sequence[tuple]) -> Column:
     """Name of the largest non-null column; the first listed wins ties; all null gives null.
 

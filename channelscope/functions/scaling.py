@@ -14,6 +14,8 @@ from typing import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from channelscope.functions.columns import sql_name
+
 
 class MinMaxFit:
     """Min and max of columns over the non-null values of `fit`.
@@ -25,13 +27,13 @@ class MinMaxFit:
     def __init__(self, fit: DataFrame, columns: Sequence[str], name: str = "_minmax"):
         self.name = name
         self.columns = list(dict.fromkeys(columns))
-        types = dict(fit.dtypes)
-        aggs = []
+        fields = []
         for i, c in enumerate(self.columns):
-            src = F.col(c).cast("double") if types.get(c) == "boolean" else F.col(c)
-            aggs += [F.min(src).cast("double").alias(f"lo{i}"), F.max(src).cast("double").alias(f"hi{i}")]
-        stats = fit.agg(*aggs)
-        self._stats = stats.select(F.struct(*stats.columns)).scalar()
+            src = f"CAST({sql_name(c)} AS DOUBLE)"
+            fields += [f"min({src}) AS lo{i}", f"max({src}) AS hi{i}"]
+        # One expression for the whole struct keeps plan building to a few JVM calls.
+        stats = fit.agg(F.expr(f"struct({', '.join(fields)})").alias("s"))
+        self._stats = stats.select("s").scalar()
 
     def attach(self, df: DataFrame) -> DataFrame:
         """df with the fitted statistics as one struct column; drop it when done."""
@@ -42,8 +44,17 @@ class MinMaxFit:
         stats = F.col(self.name)
         return stats.getField(f"lo{i}"), stats.getField(f"hi{i}")
 
+    def scaled_sql(self, column: str) -> str:
+        """SQL text of the scaled column in an attached frame."""
+        i = self.columns.index(column)
+        lo, hi = f"{sql_name(self.name)}.lo{i}", f"{sql_name(self.name)}.hi{i}"
+        return (f"((CAST({sql_name(column)} AS DOUBLE) - {lo}) / "
+                f"CASE WHEN ({hi} - {lo}) = 0 THEN 1.0D ELSE ({hi} - {lo}) END)")
+
     def scaled(self, column: str, value: Column | None = None) -> Column:
         """Scaled value of `value` (default: the column of the same name) in an attached frame."""
+        if value is None:
+            return F.expr(self.scaled_sql(column))
         lo, hi = self.bounds(column)
         x = (value if value is not None else F.col(column)).cast("double")
         span = hi - lo

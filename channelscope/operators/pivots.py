@@ -12,12 +12,25 @@ from typing import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from channelscope.functions.columns import sql_name
 
-def conditional_sums(on: Column, values: Mapping[str, str], measure: Column, zero=0) -> list:
+
+def _text(value) -> str:
+    """A Python value as a Spark SQL literal."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return repr(value)
+
+
+def conditional_sums(on: Column | str, values: Mapping[str, str], measure: Column | str, zero=0) -> list:
     """sum(measure) per value of `on`, one column each; a value with no rows gives zero.
 
-    values maps category value to output column name.
+    values maps category value to output column name.  With column names for `on` and
+    `measure`, each output is built as one SQL expression (one JVM call).
     """
+    if isinstance(on, str) and isinstance(measure, str):
+        return [F.expr(f"coalesce(sum(CASE WHEN {sql_name(on)} = {_text(v)} THEN {sql_name(measure)} END), {_text(zero)})")
+                .alias(name) for v, name in values.items()]
     return [F.coalesce(F.sum(F.when(on == F.lit(v), measure)), F.lit(zero)).alias(name) for v, name in values.items()]
 
 
@@ -26,6 +39,9 @@ def conditional_counts(on: Column, values: Mapping[str, str], counted: Column |
     return [F.count(F.when(on == F.lit(v), counted if counted is not None else F.lit(1))).alias(name) for v, name in values.items()]
 
 
-def pair_sums(a: Column, b: Column, pairs: Iterable[tuple], measure: Column) -> list:
+def pair_sums(a: Column | str, b: Column | str, pairs: Iterable[tuple], measure: Column | str) -> list:
     """sum(measure) where a == x and b == y for each declared (x, y, name); null when absent."""
+    if isinstance(a, str) and isinstance(b, str) and isinstance(measure, str):
+        return [F.expr(f"sum(CASE WHEN {sql_name(a)} = {_text(x)} AND {sql_name(b)} = {_text(y)} "
+                       f"THEN {sql_name(measure)} END)").alias(name) for x, y, name in pairs]
     return [F.sum(F.when((a == F.lit(x)) & (b == F.lit(y)), measure)).alias(name) for x, y, name in pairs]

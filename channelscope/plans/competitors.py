@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelscope.config import DEFAULT_CONFIG, ChannelConfig, pair_column
-from channelscope.functions.columns import channel_key, clean_text
+from channelscope.functions.columns import channel_key, clean_text, sql_name
 from channelscope.functions.scaling import MinMaxFit
 from channelscope.operators.dedup import distinct_by_key
 from channelscope.operators.pivots import pair_sums
@@ -74,5 +74,5 @@ def weekly_pair_impacts(impact: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG)
     are absent, so a join leaves their pairs null.
     """
     pairs = [(ch, b, pair_column(ch, b)) for ch, b in cfg.pairs()]
-    agg = impact.groupBy("week_start").agg(*pair_sums(F.col("channel"), F.col("brand"), pairs, F.col("impact")))
-    return agg.select("week_start", *[F.coalesce(F.col(n), F.lit(0.0)).alias(n) for _, _, n in pairs])
+    agg = impact.groupBy("week_start").agg(*pair_sums("channel", "brand", pairs, "impact"))
+    return agg.select("week_start", *[F.expr(f"coalesce({sql_name(n)}, 0.0D)").alias(n) for _, _, n in pairs])

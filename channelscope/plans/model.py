@@ -143,8 +143,6 @@ def predict_with(model: PipelineModel, rows: DataFrame, keep=KEYS) -> DataFrame:
 
 def run_record(run_id: str, metrics: DataFrame, params: dict) -> DataFrame:
     """One training run as a row shaped like the run table: run_id, params and metrics."""
-    spark = metrics.sparkSession
-    p = spark.createDataFrame([(k, str(v)) for k, v in sorted(params.items())], "name string, value string")
-    params_col = p.select(F.sort_array(F.collect_list(F.struct("name", "value"))).alias("params"))
-    metrics_col = metrics.select(F.sort_array(F.collect_list(F.struct(F.col("metric").alias("name"), "value"))).alias("metrics"))
-    return params_col.crossJoin(metrics_col).select(F.lit(run_id).alias("run_id"), "params", "metrics")
+    param_list = F.array(*[F.struct(F.lit(k).alias("name"), F.lit(str(v)).alias("value")) for k, v in sorted(params.items())])
+    return metrics.agg(F.sort_array(F.collect_list(F.struct(F.col("metric").alias("name"), "value"))).alias("metrics")).select(
+        F.lit(run_id).alias("run_id"), param_list.alias("params"), "metrics")

@@ -63,9 +63,8 @@ def weekly_channel_sales(retail: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG)
     lines gives 0.  Cities unknown to the city table still get rows.
     """
     lines = sales_lines(retail, cfg)
-    ch = F.col("channel")
-    money = conditional_sums(ch, {c: f"_{c}_money" for c in cfg.channels}, F.col("money"))
-    units = conditional_sums(ch, {c: f"{c}_units" for c in cfg.channels}, F.col("units"))
+    money = conditional_sums("channel", {c: f"_{c}_money" for c in cfg.channels}, "money")
+    units = conditional_sums("channel", {c: f"{c}_units" for c in cfg.channels}, "units")
     agg = lines.groupBy("week_start", "city_id").agg(*money, *units)
     return agg.select(
         "week_start", "city_id",

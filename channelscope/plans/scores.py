@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelscope.config import DEFAULT_CONFIG, ChannelConfig, pair_column
-from channelscope.functions.columns import row_argmax, row_mean, weighted_sum
+from channelscope.functions.columns import row_argmax, row_mean_sql, sql_name, weighted_sum_sql
 from channelscope.functions.scaling import MinMaxFit
 from channelscope.operators.joins import left_join
 
@@ -23,10 +23,10 @@ def channel_affinity(profile: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG) ->
     """Per city: affinity_<ch> = w_s * mm(share_<ch>) + w_f * mm(frequency_<ch>), fitted on all profiles."""
     mm = MinMaxFit(profile, [f"{k}_{c}" for c in cfg.channels for k in ("share", "frequency")])
     cols = {
-        f"affinity_{c}": weighted_sum([
-            (mm.scaled(f"share_{c}"), cfg.affinity_share_weight),
-            (mm.scaled(f"frequency_{c}"), cfg.affinity_frequency_weight),
-        ])
+        f"affinity_{c}": F.expr(weighted_sum_sql([
+            (mm.scaled_sql(f"share_{c}"), cfg.affinity_share_weight),
+            (mm.scaled_sql(f"frequency_{c}"), cfg.affinity_frequency_weight),
+        ]))
         for c in cfg.channels
     }
     return mm.attach(profile).select("city_id", *[expr.alias(name) for name, expr in cols.items()])
@@ -53,18 +53,20 @@ def score_rows(rows: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG) -> DataFram
     fitted += [pair_column(ch, b) for ch, b in cfg.pairs()]
     fitted += [f"{c}_sales" for c in cfg.channels]
     mm = MinMaxFit(rows, fitted)
-    demographic = weighted_sum([(mm.scaled(c), w) for c, w in cfg.demographic_weights.items()])
-    step = {"demographic_score": demographic}
+    # Each score is one SQL expression, so a plan with dozens of scaled terms costs one
+    # JVM call per output column to build.
+    step = {"demographic_score": weighted_sum_sql([(mm.scaled_sql(c), w) for c, w in cfg.demographic_weights.items()])}
     for c in cfg.channels:
-        scaled_pairs = [mm.scaled(pair_column(c, b)) for b in cfg.brand_pairs.get(c, ())]
-        step[f"market_{c}"] = weighted_sum([(F.col(f"affinity_{c}"), cfg.market_affinity_weight),
-                                            (row_mean(scaled_pairs), cfg.market_impact_weight)])
-        step[f"{c}_sales_scaled"] = mm.scaled(f"{c}_sales")
-    scored = mm.attach(rows).withColumns(step).drop(mm.name)
+        scaled_pairs = [mm.scaled_sql(pair_column(c, b)) for b in cfg.brand_pairs.get(c, ())]
+        impact = row_mean_sql(scaled_pairs) if scaled_pairs else "CAST(NULL AS DOUBLE)"
+        step[f"market_{c}"] = weighted_sum_sql([(sql_name(f"affinity_{c}"), cfg.market_affinity_weight),
+                                                (impact, cfg.market_impact_weight)])
+        step[f"{c}_sales_scaled"] = mm.scaled_sql(f"{c}_sales")
+    scored = mm.attach(rows).withColumns({k: F.expr(v) for k, v in step.items()}).drop(mm.name)
     combined = {
-        f"combined_{c}": weighted_sum([(F.col(f"market_{c}"), cfg.combined_market_weight),
-                                       (F.col("demographic_score"), cfg.combined_demographic_weight),
-                                       (F.col(f"{c}_sales_scaled"), cfg.combined_sales_weight)])
+        f"combined_{c}": F.expr(weighted_sum_sql([(sql_name(f"market_{c}"), cfg.combined_market_weight),
+                                                  (sql_name("demographic_score"), cfg.combined_demographic_weight),
+                                                  (sql_name(f"{c}_sales_scaled"), cfg.combined_sales_weight)]))
         for c in cfg.channels
     }
     scored = scored.withColumns(combined)
