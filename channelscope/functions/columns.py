@@ -148,3 +148,26 @@ def money_to_units(c, scale: int = 2) -> Column:
 def units_to_money(c, scale: int = 2) -> Column:
     """Back from integer money units to a double amount."""
     return _col(c).cast("double") / F.lit(float(10 ** scale))
+
+
+def quantile_bins(c, edges: Column, labels: Sequence[str]) -> Column:
+    """Label of the bin holding c, for edges [q0, q1, ..., qk] held in an array column.
+
+    Bins are closed on the right and the first includes its left edge: [q0, q1], (q1, q2],
+    ..., (qk-1, qk].  Null gives null; repeated edges fail the query rather than leave a
+    bin empty.
+    """
+    x = _col(c)
+    n = len(labels)
+    repeated = reduce(lambda a, b: a | b, [edges[i] == edges[i + 1] for i in range(n)])
+    out = F.when(x.isNull(), F.lit(None).cast("string")).when(
+        repeated, F.raise_error(F.lit("quantile edges are not unique")).cast("string"))
+    for i, label in enumerate(labels[:-1]):
+        out = out.when(x <= edges[i + 1], F.lit(label))
+    return out.otherwise(F.lit(labels[-1]))
+
+
+def one_hot(c, levels: Mapping[str, str]) -> dict:
+    """One boolean flag per declared level (level -> output column); null sets no flag."""
+    x = _col(c)
+    return {name: F.coalesce(x == F.lit(level), F.lit(False)) for level, name in levels.items()}

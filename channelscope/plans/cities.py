@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelscope.config import DEFAULT_CONFIG, ChannelConfig
-from channelscope.functions.columns import parse_plain_number, strip_space
+from channelscope.functions.columns import one_hot, parse_plain_number, quantile_bins, strip_space
 from channelscope.operators.dedup import latest_per_key
 
 CITY_COLUMNS = ("city_id", "city_name", "state", "city_tier", "population_density", "per_capita_income", "updated_at")
@@ -52,18 +52,6 @@ def city_income_brackets(cities: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG)
     """
     cur = current_cities(cities).withColumn("per_capita_income", parse_plain_number("per_capita_income"))
     edges = cur.select(F.percentile("per_capita_income", [0.0, 0.25, 0.5, 0.75, 1.0])).scalar()
-    names = list(cfg.income_brackets)
-    x = F.col("per_capita_income")
-    repeated = (edges[0] == edges[1]) | (edges[1] == edges[2]) | (edges[2] == edges[3]) | (edges[3] == edges[4])
-    bracket = (
-        F.when(x.isNull(), F.lit(None).cast("string"))
-        .when(repeated, F.raise_error(F.lit("income quartile edges are not unique")).cast("string"))
-        .when(x <= edges[1], F.lit(names[0]))
-        .when(x <= edges[2], F.lit(names[1]))
-        .when(x <= edges[3], F.lit(names[2]))
-        .otherwise(F.lit(names[3]))
-    )
+    bracket = quantile_bins("per_capita_income", edges, list(cfg.income_brackets))
     out = cur.select("city_id", "city_name", "city_tier", "per_capita_income", bracket.alias("income_bracket"))
-    flags = {f"income_{suffix}": F.coalesce(F.col("income_bracket") == F.lit(name), F.lit(False))
-             for name, suffix in cfg.income_brackets.items()}
-    return out.withColumns(flags)
+    return out.withColumns(one_hot("income_bracket", {name: f"income_{suffix}" for name, suffix in cfg.income_brackets.items()}))

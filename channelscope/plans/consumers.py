@@ -9,7 +9,7 @@ from channelscope.config import DEFAULT_CONFIG, ChannelConfig
 from channelscope.functions.columns import canonical_text, channel_key, clean_text, strip_space
 from channelscope.operators.dedup import distinct_by_key
 from channelscope.operators.median import exact_median
-from channelscope.operators.ranking import first_per_group
+from channelscope.operators.ranking import top_category
 
 SURVEY_COLUMNS = ("response_id", "city_id", "customer_id", "preferred_channel", "purchase_frequency",
                   "price_sensitivity", "income_level", "age_group", "preferred_flavor", "comments", "surveyed_at")
@@ -98,9 +98,7 @@ def flavor_share_per_city(survey: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG
 
 def top_flavor_per_city(survey: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG) -> DataFrame:
     """The most often preferred flavor per city; ties go to the first flavor in text order."""
-    r = _counted_answers(survey, cfg).filter(F.col("preferred_flavor").isNotNull())
-    counts = r.groupBy("city_id", F.col("preferred_flavor").alias("top_flavor")).agg(F.count(F.lit(1)).alias("responses"))
-    return first_per_group(counts, ["city_id"], [F.col("responses").desc(), F.col("top_flavor").asc()])
+    return top_category(_counted_answers(survey, cfg), ["city_id"], "preferred_flavor", "top_flavor", "responses")
 
 
 def approx_distinct_customers_per_city(survey: DataFrame, rsd: float = 0.01) -> DataFrame:

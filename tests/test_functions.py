@@ -70,3 +70,25 @@ def test_exact_median_matches_statistics_median_with_a_hot_group(spark):
     for g, values in groups.items():
         assert got[g] == statistics.median(values), g
     assert got.get("nulls") is None
+
+
+def test_quantile_bins_close_on_the_right_and_one_hot_flags(spark):
+    from channelscope.functions.columns import one_hot, quantile_bins
+
+    df = spark.createDataFrame([(v,) for v in (1.0, 2.0, 3.0, 4.0, 5.0, None)], "x double")
+    edges = df.select(F.percentile("x", [0.0, 0.25, 0.5, 0.75, 1.0])).scalar()
+    labels = ["Low", "Lower Middle", "Upper Middle", "High"]
+    binned = df.select("x", quantile_bins("x", edges, labels).alias("b"))
+    flags = binned.withColumns(one_hot("b", {"Low": "is_low", "High": "is_high"})).collect()
+    got = {r.x: (r.b, r.is_low, r.is_high) for r in flags}
+    assert got == {1.0: ("Low", True, False), 2.0: ("Low", True, False), 3.0: ("Lower Middle", False, False),
+                   4.0: ("Upper Middle", False, False), 5.0: ("High", False, True), None: (None, False, False)}
+
+
+def test_top_category_counts_before_ranking_and_breaks_ties_by_text(spark):
+    from channelscope.operators.ranking import top_category
+
+    rows = [("a", "mango")] * 3 + [("a", "guava")] * 3 + [("a", None)] * 5 + [("b", "lime")] + [(None, "kiwi")]
+    df = spark.createDataFrame(rows, "g string, flavor string")
+    got = {r.g: (r.top, r.n) for r in top_category(df, ["g"], "flavor").collect()}
+    assert got == {"a": ("guava", 3), "b": ("lime", 1), None: ("kiwi", 1)}
