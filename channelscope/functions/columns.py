@@ -98,6 +98,13 @@ def sql_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_literal(value) -> str:
+    """A Python string or number as a Spark SQL literal."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return repr(value)
+
+
 def sql_double(value: float) -> str:
     """A double literal in Spark SQL expression text."""
     return f"{float(value)!r}D"

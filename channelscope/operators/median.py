@@ -54,14 +54,16 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "med
     w = Window.partitionBy(*keys).orderBy("_cls", "_cv").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = counted.withColumn("_cum", F.sum("_c").over(w))
 
-    def holds(k: str):
-        return (F.col("_cum") >= F.col(k)) & (F.col("_cum") - F.col("_c") < F.col(k))
+    def holds(k: str) -> str:
+        """SQL text: this class/value row covers rank k of its group."""
+        return f"(_cum >= {k} AND _cum - _c < {k})"
 
-    picked = ranked.filter(holds("_k1") | holds("_k2")).groupBy(*keys).agg(
-        F.max(F.when(holds("_k1"), F.col("_cls"))).alias("_c1"),
-        F.max(F.when(holds("_k2"), F.col("_cls"))).alias("_c2"),
-        F.max(F.when(holds("_k1"), F.col("_cv"))).alias("_v1"),
-        F.max(F.when(holds("_k2"), F.col("_cv"))).alias("_v2"),
+    h1, h2 = holds("_k1"), holds("_k2")
+    picked = ranked.filter(F.expr(f"{h1} OR {h2}")).groupBy(*keys).agg(
+        F.expr(f"max(CASE WHEN {h1} THEN _cls END)").alias("_c1"),
+        F.expr(f"max(CASE WHEN {h2} THEN _cls END)").alias("_c2"),
+        F.expr(f"max(CASE WHEN {h1} THEN _cv END)").alias("_v1"),
+        F.expr(f"max(CASE WHEN {h2} THEN _cv END)").alias("_v2"),
     )
     missed = (F.col("_c1") != 1) | (F.col("_c2") != 1)
     median = (F.col("_v1") + F.col("_v2")) / F.lit(2.0)

@@ -12,14 +12,7 @@ from typing import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from channelscope.functions.columns import sql_name
-
-
-def _text(value) -> str:
-    """A Python value as a Spark SQL literal."""
-    if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return repr(value)
+from channelscope.functions.columns import sql_literal as _text, sql_name
 
 
 def conditional_sums(on: Column | str, values: Mapping[str, str], measure: Column | str, zero=0) -> list:

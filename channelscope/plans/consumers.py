@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelscope.config import DEFAULT_CONFIG, ChannelConfig
-from channelscope.functions.columns import canonical_text, channel_key, clean_text, strip_space
+from channelscope.functions.columns import canonical_text, channel_key, clean_text, sql_literal, sql_name, strip_space
 from channelscope.operators.dedup import distinct_by_key
 from channelscope.operators.median import exact_median
 from channelscope.operators.ranking import top_category
@@ -54,26 +54,30 @@ def consumer_channel_profile(survey: DataFrame, cfg: ChannelConfig = DEFAULT_CON
     answers with null as 0.  One row per city with at least one customer_id.
     """
     r = survey_responses(survey, cfg).filter(F.col("city_id").isNotNull())
-    has_customer = F.col("customer_id").isNotNull()
-    freq = F.coalesce(F.col("purchase_frequency"), F.lit(0))
-    chan = F.col("preferred_channel")
-    aggs = [F.count_distinct("customer_id").alias("unique_customers"), F.count("customer_id").alias("_answers")]
-    aggs += [F.count(F.when(has_customer & (chan == c), 1)).alias(f"customers_{c}") for c in cfg.channels]
-    aggs += [F.coalesce(F.sum(F.when(chan == c, freq)), F.lit(0)).alias(f"frequency_{c}") for c in cfg.channels]
-    aggs += [F.coalesce(F.sum(freq), F.lit(0)).alias("total_purchase_frequency"),
-             F.count(F.when(has_customer & (F.col("price_sensitivity") == "High"), 1)).alias("_high")]
-    aggs += [F.count(F.when(has_customer & (F.col("age_group") == g), 1)).alias(f"_age_{s}") for g, s in cfg.age_groups.items()]
-    per_city = r.groupBy("city_id").agg(*aggs).filter(F.col("_answers") > 0)
-    n = F.col("unique_customers").cast("double")
-    profile = per_city.select(
-        "city_id", F.col("unique_customers").cast("long"),
-        *[F.col(f"customers_{c}").cast("long") for c in cfg.channels],
-        *[(F.col(f"customers_{c}") / n).alias(f"share_{c}") for c in cfg.channels],
-        *[F.col(f"frequency_{c}").cast("long") for c in cfg.channels],
-        F.col("total_purchase_frequency").cast("long"),
-        (F.col("_high") / n).alias("high_sensitivity_share"),
-        *[(F.col(f"_age_{s}") / n).alias(f"age_{s}_share") for s in cfg.age_groups.values()],
-    )
+    # Conditional aggregates as SQL text: one JVM call per output column to build.
+    def customers_where(cond: str) -> str:
+        return f"count(CASE WHEN customer_id IS NOT NULL AND {cond} THEN 1 END)"
+
+    aggs = {"unique_customers": "count(DISTINCT customer_id)", "_answers": "count(customer_id)"}
+    aggs.update({f"customers_{c}": customers_where(f"preferred_channel = {sql_literal(c)}") for c in cfg.channels})
+    aggs.update({f"frequency_{c}": f"coalesce(sum(CASE WHEN preferred_channel = {sql_literal(c)} "
+                                   f"THEN coalesce(purchase_frequency, 0) END), 0)" for c in cfg.channels})
+    aggs["total_purchase_frequency"] = "coalesce(sum(coalesce(purchase_frequency, 0)), 0)"
+    aggs["_high"] = customers_where("price_sensitivity = 'High'")
+    aggs.update({f"_age_{s}": customers_where(f"age_group = {sql_literal(g)}") for g, s in cfg.age_groups.items()})
+    per_city = r.groupBy("city_id").agg(*[F.expr(e).alias(k) for k, e in aggs.items()]).filter(F.col("_answers") > 0)
+
+    def share(col: str) -> str:
+        return f"CAST({sql_name(col)} AS DOUBLE) / CAST(unique_customers AS DOUBLE)"
+
+    cols = {"city_id": "city_id", "unique_customers": "CAST(unique_customers AS BIGINT)"}
+    cols.update({f"customers_{c}": f"CAST(customers_{c} AS BIGINT)" for c in cfg.channels})
+    cols.update({f"share_{c}": share(f"customers_{c}") for c in cfg.channels})
+    cols.update({f"frequency_{c}": f"CAST(frequency_{c} AS BIGINT)" for c in cfg.channels})
+    cols["total_purchase_frequency"] = "CAST(total_purchase_frequency AS BIGINT)"
+    cols["high_sensitivity_share"] = share("_high")
+    cols.update({f"age_{s}_share": share(f"_age_{s}") for s in cfg.age_groups.values()})
+    profile = per_city.select(*[F.expr(e).alias(k) for k, e in cols.items()])
     median = exact_median(r, ["city_id"], "income_level", "median_income")
     joined = profile.join(median, "city_id", "left")
     order = ["city_id", "unique_customers", *[f"customers_{c}" for c in cfg.channels], *[f"share_{c}" for c in cfg.channels],

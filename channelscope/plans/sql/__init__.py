@@ -14,6 +14,7 @@ SAME_AS_BATCH = {
     "weekly_channel_sales_stream": "weekly_channel_sales",
     "competitor_brand_weekly_stream": "competitor_brand_weekly",
     "prediction_accuracy_stream": "accuracy_by_version",
+    "consumer_profile_stream": "consumer_channel_profile",
 }
 
 

@@ -14,7 +14,7 @@ from channelscope.sources.tables import load_source
 from conftest import assert_same_rows, duck_views
 
 TABLES = ["retail_sales", "products", "competitor_signals", "prediction_log", "model_runs", "model_versions",
-          "market_factors"]
+          "market_factors", "consumer_survey"]
 
 
 def _quarters(df, ts):
@@ -43,6 +43,7 @@ BATCH_JOBS = {
     "late_arrival_report": lambda spark, root, scratch: jobs.late_arrival_report_job(spark, root),
     "run_metrics_long": lambda spark, root, scratch: jobs.run_metrics_long_job(spark, root),
     "latest_two_versions": lambda spark, root, scratch: jobs.latest_two_versions_job(spark, root),
+    "consumer_channel_profile": lambda spark, root, scratch: jobs.consumer_channel_profile_job(spark, root),
     "retail_sales_upsert": _upsert_sales,
     "market_factors_upsert": _upsert_factors,
 }
