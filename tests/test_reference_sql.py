@@ -44,6 +44,12 @@ BATCH_JOBS = {
     "run_metrics_long": lambda spark, root, scratch: jobs.run_metrics_long_job(spark, root),
     "latest_two_versions": lambda spark, root, scratch: jobs.latest_two_versions_job(spark, root),
     "consumer_channel_profile": lambda spark, root, scratch: jobs.consumer_channel_profile_job(spark, root),
+    "run_params_long": lambda spark, root, scratch: jobs.run_params_long_job(spark, root),
+    "latest_experiment": lambda spark, root, scratch: jobs.latest_experiment_job(spark, root),
+    "best_run_per_experiment": lambda spark, root, scratch: jobs.best_run_per_experiment_job(spark, root),
+    "experiment_top_runs": lambda spark, root, scratch: jobs.experiment_top_runs_job(spark, root),
+    "run_status_summary": lambda spark, root, scratch: jobs.run_status_summary_job(spark, root),
+    "weekly_accuracy_by_version": lambda spark, root, scratch: jobs.weekly_accuracy_by_version_job(spark, root),
     "retail_sales_upsert": _upsert_sales,
     "market_factors_upsert": _upsert_factors,
 }
