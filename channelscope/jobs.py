@@ -35,6 +35,11 @@ def weekly_channel_sales_job(spark: SparkSession, root: str, cfg: ChannelConfig
     return sales.weekly_channel_sales(retail, cfg)
 
 
+def channel_sales_growth_job(spark, root, cfg=DEFAULT_CONFIG):
+    (retail,) = _load(spark, root, "retail_sales")
+    return sales.channel_sales_growth(sales.weekly_channel_sales(retail, cfg), cfg)
+
+
 def channel_sales_share_job(spark, root, cfg=DEFAULT_CONFIG):
     (retail,) = _load(spark, root, "retail_sales")
     return sales.channel_sales_share(sales.weekly_channel_sales(retail, cfg), cfg)
@@ -211,6 +216,13 @@ def optimal_channel_switches_job(spark, root, cfg=DEFAULT_CONFIG):
     return features.optimal_channel_switches(labels_job(spark, root, cfg))
 
 
+def label_stability_by_tier_job(spark, root, cfg=DEFAULT_CONFIG):
+    (cities,) = _load(spark, root, "cities")
+    brackets = city_plans.city_income_brackets(cities, cfg)
+    groups = brackets.select("city_id", city_plans.normalised_tier("city_tier").alias("city_tier"), "income_bracket")
+    return features.label_stability(labels_job(spark, root, cfg), groups)
+
+
 def city_week_coverage_job(spark, root, cfg=DEFAULT_CONFIG):
     retail, cities, survey, signals, factors = _load(
         spark, root, "retail_sales", "cities", "consumer_survey", "competitor_signals", "market_factors")

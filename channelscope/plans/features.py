@@ -84,6 +84,45 @@ def optimal_channel_switches(labels: DataFrame) -> DataFrame:
     )
 
 
+def label_stability(labels: DataFrame, city_groups: DataFrame) -> DataFrame:
+    """Per city tier and income bracket: how steady the weekly optimal channel is.
+
+    city_groups holds one row per city_id with city_tier and income_bracket; labelled
+    cities it lacks fall in the group where both are null.  Per city, consecutive labelled
+    weeks form transitions (weeks without a label are skipped, as in the per-city switch
+    report), and the group sums them over its cities.  switch_rate = switches / transitions,
+    null without transitions.  top_channel is the label held in most of the group's labelled
+    weeks, ties going to the first name; top_channel_share is its share of those weeks.
+
+    Both aggregates reduce per city or per (group, channel) before any join, and the window
+    holds one city's weeks, so a group holding most cities is only a partial aggregate.
+    """
+    groups = city_groups.select("city_id", "city_tier", "income_bracket")
+    keys = ["city_tier", "income_bracket"]
+    per_city = optimal_channel_switches(labels).join(groups, "city_id", "left")
+    totals = per_city.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("cities"),
+        F.sum("labelled_weeks").alias("labelled_weeks"),
+        F.sum(F.col("labelled_weeks") - 1).alias("transitions"),
+        F.sum("switches").alias("switches"),
+    )
+    lab = labels.filter(F.col("optimal_channel").isNotNull()).select("city_id", "optimal_channel")
+    per_channel = (lab.groupBy("city_id", "optimal_channel").agg(F.count(F.lit(1)).alias("weeks"))
+                   .join(groups, "city_id", "left")
+                   .groupBy(*keys, "optimal_channel").agg(F.sum("weeks").alias("weeks")))
+    first = F.min(F.struct((-F.col("weeks")).alias("neg_weeks"), F.col("optimal_channel").alias("channel")))
+    top = per_channel.groupBy(*keys).agg(first.alias("_top"))
+    on = [totals[k].eqNullSafe(top[k]) for k in keys]
+    joined = totals.join(top, on, "left")
+    return joined.select(
+        *[totals[k] for k in keys],
+        "cities", "labelled_weeks", "transitions", "switches",
+        F.when(F.col("transitions") > 0, F.col("switches") / F.col("transitions")).alias("switch_rate"),
+        F.col("_top.channel").alias("top_channel"),
+        (-F.col("_top.neg_weeks") / F.col("labelled_weeks")).alias("top_channel_share"),
+    )
+
+
 def holdout_flag(seed: int = 42, test_fraction: float = 0.2, keys=("week_start", "city_id")) -> F.Column:
     """True for test rows: the first 32 bits of md5(seed|keys) fall below test_fraction.
 

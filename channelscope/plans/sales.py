@@ -79,6 +79,28 @@ def weekly_sales_long(weekly: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG) ->
     return wide.unpivot(["week_start", "city_id"], list(cfg.channels), "channel", "sales")
 
 
+def channel_sales_growth(weekly: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Week-over-week change of each channel's sales per city.
+
+    One row per weekly_channel_sales row and channel.  prev_sales is the same city and
+    channel's sales in the calendar week just before, when the city has a sales row that
+    week, else null: a gap is never read as two consecutive weeks.  sales_change is
+    sales - prev_sales; sales_growth divides it by |prev_sales|, so a week that loses less
+    to returns than the week before reads as growth; it is null when prev_sales is null or 0.
+
+    The window holds one city and channel, so at most one row per week however many sales
+    lines a hot city has; the facts are reduced by the weekly aggregate before it.
+    """
+    by_city = Window.partitionBy("city_id", "channel").orderBy("week_start")
+    long = weekly_sales_long(weekly, cfg)
+    prev = F.when(F.lag("week_start").over(by_city) == F.date_sub("week_start", 7), F.lag("sales").over(by_city))
+    with_prev = long.withColumn("prev_sales", prev)
+    change = F.col("sales") - F.col("prev_sales")
+    growth = F.when(F.col("prev_sales") != 0, change / F.abs(F.col("prev_sales")))
+    return with_prev.select("week_start", "city_id", "channel", "sales", "prev_sales",
+                            change.alias("sales_change"), growth.alias("sales_growth"))
+
+
 def channel_sales_share(weekly: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each channel's share of its city's weekly sales, all five channels per row."""
     total = sum((F.col(f"{c}_sales") for c in cfg.channels[1:]), F.col(f"{cfg.channels[0]}_sales"))
