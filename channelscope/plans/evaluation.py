@@ -182,14 +182,20 @@ def champion_challenger_promotion(versions: DataFrame, predictions: DataFrame) -
 
 
 def prediction_label_agreement(predictions: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per version: predictions, how many found a computed label, and how many agree with it."""
+    """Per version: predictions, how many found a computed label, and how many agree with it.
+
+    Predictions are first counted per (version, week, city, predicted channel), so the join
+    to the labels sees at most one row per such cell however many predictions a hot city
+    logs; the per-version sums of those counts are exact.
+    """
     p = unique_predictions(predictions).filter(F.col("predicted_channel").isNotNull())
+    cells = p.groupBy(*VERSION, "week_start", "city_id", "predicted_channel").agg(F.count(F.lit(1)).alias("_n"))
     lab = labels.select("week_start", "city_id", F.col("optimal_channel").alias("_label"))
-    joined = p.join(lab, ["week_start", "city_id"], "left")
+    joined = cells.join(lab, ["week_start", "city_id"], "left")
     agg = joined.groupBy(*VERSION).agg(
-        F.count(F.lit(1)).alias("predictions"),
-        F.count(F.col("_label")).alias("matched"),
-        F.count(F.when(F.col("predicted_channel") == F.col("_label"), True)).alias("agree"))
+        F.sum("_n").alias("predictions"),
+        F.sum(F.when(F.col("_label").isNotNull(), F.col("_n")).otherwise(0)).alias("matched"),
+        F.sum(F.when(F.col("predicted_channel") == F.col("_label"), F.col("_n")).otherwise(0)).alias("agree"))
     return agg.withColumn("agreement", F.try_divide(F.col("agree").cast("double"), F.col("matched").cast("double")))
 
 

@@ -1,6 +1,7 @@
-"""Week-over-week growth and label stability on small rows built here, checked against plain
-Python versions of the same rules; odd rows (gaps, zero and negative weeks, null labels and
-groups, ties, cities without a group) included."""
+"""Week-over-week growth, label stability and prediction-label agreement on small rows built
+here, checked against plain Python versions of the same rules; odd rows (gaps, zero and negative
+weeks, null labels and groups, ties, cities without a group, repeated predictions, a hot city)
+included."""
 
 from __future__ import annotations
 
@@ -9,6 +10,7 @@ import random
 from collections import Counter, defaultdict
 
 from channelscope.config import DEFAULT_CONFIG
+from channelscope.plans.evaluation import prediction_label_agreement
 from channelscope.plans.features import label_stability, optimal_channel_switches
 from channelscope.plans.sales import channel_sales_growth
 from conftest import rows_of
@@ -105,3 +107,39 @@ def test_label_stability_adds_up_to_the_per_city_switches(spark):
     assert got[("Tier 1", "Low")].switches == per_city[1].switches == 2
     assert got[("Tier 1", "Low")].transitions == 3
     assert got[(None, None)].cities == 1 and got[(None, None)].switch_rate is None
+
+
+def test_prediction_label_agreement_counts_every_prediction_once(spark):
+    rng = random.Random(11)
+    channels = ["E-commerce_Channel", "General_Trade", "HoReCa", "Modern_Trade", "Q_Commerce"]
+    labels = {(_week(w), c): (None if rng.random() < 0.1 else rng.choice(channels))
+              for w in range(6) for c in range(1, 6) if rng.random() < 0.8}
+    preds = []
+    for pid in range(400):
+        # city 1 is a hot city holding most predictions; week 7 has no labels at all
+        city = 1 if rng.random() < 0.6 else rng.randint(1, 6)
+        predicted = None if rng.random() < 0.05 else rng.choice(channels)
+        row = (pid, "channel-model", rng.randint(1, 3), _week(rng.choice([0, 1, 2, 3, 4, 5, 7])), city, predicted)
+        preds.append(row)
+        if rng.random() < 0.1:
+            preds.append(row)  # an exact repeat of the same prediction
+    schema = ("prediction_id bigint, model_name string, model_version bigint, week_start date, city_id bigint, "
+              "predicted_channel string")
+    pred_df = spark.createDataFrame(preds, schema)
+    label_df = spark.createDataFrame([(w, c, lab) for (w, c), lab in labels.items()],
+                                     "week_start date, city_id bigint, optimal_channel string")
+    want = {}
+    for pid, name, version, week, city, predicted in {r[0]: r for r in preds}.values():
+        if predicted is None:
+            continue
+        label = labels.get((week, city))
+        n = want.setdefault((name, version), [0, 0, 0])
+        n[0] += 1
+        n[1] += label is not None
+        n[2] += label is not None and label == predicted
+    got = {(r.model_name, r.model_version): [r.predictions, r.matched, r.agree, r.agreement]
+           for r in prediction_label_agreement(pred_df, label_df).collect()}
+    assert set(got) == set(want)
+    for key, (p, m, a) in want.items():
+        assert got[key][:3] == [p, m, a]
+        assert got[key][3] == (a / m if m else None)
