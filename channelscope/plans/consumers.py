@@ -10,6 +10,7 @@ from channelscope.functions.columns import canonical_text, channel_key, clean_te
 from channelscope.operators.dedup import distinct_by_key
 from channelscope.operators.median import exact_median
 from channelscope.operators.ranking import top_category
+from channelscope.session import cut_lineage
 
 SURVEY_COLUMNS = ("response_id", "city_id", "customer_id", "preferred_channel", "purchase_frequency",
                   "price_sensitivity", "income_level", "age_group", "preferred_flavor", "comments", "surveyed_at")
@@ -46,14 +47,25 @@ def consumer_survey_ingest(survey: DataFrame, cfg: ChannelConfig = DEFAULT_CONFI
     return valid, quarantine
 
 
-def consumer_channel_profile(survey: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG) -> DataFrame:
+PROFILE_INPUTS = ("city_id", "customer_id", "preferred_channel", "purchase_frequency", "price_sensitivity",
+                  "age_group", "income_level")
+
+
+def consumer_channel_profile(survey: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG, checkpoint: bool = False) -> DataFrame:
     """Per-city survey profile in one grouped aggregate plus an exact median.
 
     Counts use answers with a customer_id; shares divide them by the city's distinct
     customers (a customer answering twice counts twice).  Purchase-frequency sums use all
     answers with null as 0.  One row per city with at least one customer_id.
+
+    The aggregate and the median each read the deduplicated answers, and column pruning
+    gives each its own shuffle on response_id.  With checkpoint=True the answers are
+    deduplicated once, cut to the columns used, and written to the shared checkpoint
+    folder, so both read that copy instead of the raw survey.
     """
     r = survey_responses(survey, cfg).filter(F.col("city_id").isNotNull())
+    if checkpoint:
+        r = cut_lineage(r.select(*PROFILE_INPUTS))
     # Conditional aggregates as SQL text: one JVM call per output column to build.
     def customers_where(cond: str) -> str:
         return f"count(CASE WHEN customer_id IS NOT NULL AND {cond} THEN 1 END)"

@@ -20,15 +20,16 @@ def scored_weeks(retail: DataFrame, cities: DataFrame, survey: DataFrame, signal
                  cfg: ChannelConfig = DEFAULT_CONFIG, checkpoint: bool = False) -> DataFrame:
     """Weekly city rows with every intermediate score and the optimal-channel label.
 
-    With checkpoint=True the weekly sales table (the one reduction of the large facts) and
-    then the scored rows are written to the shared checkpoint folder, so later stages,
+    With checkpoint=True the weekly sales table (the one reduction of the large facts), the
+    deduplicated survey answers and then the scored rows are written to the shared
+    checkpoint folder, so later stages,
     their scaling statistics and every consumer of the labels restart from those small
     tables rather than from the raw facts.
     """
     weekly = weekly_channel_sales(retail, cfg)
     if checkpoint:
         weekly = cut_lineage(weekly)
-    profile = consumer_channel_profile(survey, cfg)
+    profile = consumer_channel_profile(survey, cfg, checkpoint=checkpoint)
     rows = weekly_rows(
         weekly,
         city_income_brackets(cities, cfg),
