@@ -114,7 +114,7 @@ def consumer_survey_ingest_job(spark, root, output_dir: str | None = None, cfg=D
 
 def consumer_channel_profile_job(spark, root, cfg=DEFAULT_CONFIG):
     (survey,) = _load(spark, root, "consumer_survey")
-    return consumers.consumer_channel_profile(survey, cfg)
+    return consumers.consumer_channel_profile(survey, cfg, checkpoint=True)
 
 
 def flavor_share_per_city_job(spark, root, cfg=DEFAULT_CONFIG):
