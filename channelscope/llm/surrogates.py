@@ -13,7 +13,7 @@ TITLES = {"man": "Mr|Herr|Monsieur|Señor|Signor|Господин", "woman": "Mr
 KINDS = {
     "email": r"(?<![\p{L}\p{N}._%+\-])[\p{L}\p{N}._%+\-]++@[\p{L}\p{N}\-]+(?:\.[\p{L}\p{N}\-]+)+",
     "phone": r"(?<![\w+])\+\d{1,3}[ .\-]?\(?\d{2,4}\)?(?:[ .\-]?\d{2,4}){2,4}(?!\d)|(?<![\w(])\(\d{3}\) ?\d{3}[.\-]\d{4}(?!\d)|(?<![\w.\-])\d{3}[.\-]\d{3}[.\-]\d{4}(?![\d\-])",
-    "secret": r"(?<![\p{L}\p{N}])(?=[0-9a-fA-F]*[a-fA-F])[0-9a-fA-F]{32,128}(?![\p{L}\p{N}])|(?<![\p{L}\p{N}])(?:AKIA|ghp_|sk-)[A-Za-z0-9]{16,}",
+    "secret": r"(?<![\p{L}\p{N}])(?=[0-9]*[a-fA-F])(?=[a-fA-F]*[0-9])[0-9a-fA-F]{32,128}(?![\p{L}\p{N}])|(?<![\p{L}\p{N}])(?:AKIA|ghp_|sk-)[A-Za-z0-9]{16,}",
     "account": r"(?<![\p{L}\p{N}.\-])\d{4}(?:[ \-]?\d{4}){2}[ \-]?\d{1,7}(?![\p{L}\p{N}])|(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?\d{4}){3,7}(?:\d{1,3})?(?![\p{L}\p{N}])",
     "id": r"(?<![\w\-])\d{3}-\d{2}-\d{4}(?![\w\-])",
     "address": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
@@ -21,6 +21,8 @@ KINDS = {
     "woman": rf"(?<!\p{{L}})(?:{TITLES['woman']})\.? \p{{Lu}}\p{{Ll}}+(?:[ \-]\p{{Lu}}\p{{Ll}}+)?",
 }
 PATTERN = "|".join(KINDS.values())
+# No pattern fits a text without a digit, an at sign or one of these words.
+MARKS = [*"|".join(TITLES.values()).split("|"), "AKIA", "ghp_", "sk-"]
 # Per script: a character class, 16 vowels, 16 consonants, and the last letter of a man's and a woman's name.
 SCRIPTS = {
     "Cyrillic": (r"\p{IsCyrillic}", "аеиоуаеиоуаеиоуа", "бвгдзклмнпрстфхч", "н", "а"),
@@ -109,9 +111,17 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     replaced counts the values of a row; other columns stay.  Only rows with such values are
     shuffled.  A null text stays null, and repeated rows stay repeated.
     """
-    text, names = F.col("text"), [c for c in docs.columns if c != "replaced"]
-    whole = docs.select(text, F.struct(*names).alias("row"), F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)).alias("found"))
-    some = whole.filter(F.size("found") > 0).select(F.xxhash64("text").alias("one"), F.hash("text").alias("two"), "found", "text", "row")
+    names = [c for c in docs.columns if c != "replaced"]
+    marked = F.col("text").rlike("[0-9@]")
+    for mark in MARKS:
+        marked = marked | F.contains("text", F.lit(mark))
+    marked = F.coalesce(marked, F.lit(False))
+    rows = docs.select("text", F.struct(*[c for c in names if c != "text"]).alias("row"))
+    spark, folder = docs.sparkSession, fresh_folder(docs.sparkSession, "personal-data")
+    (rows.filter(marked).withColumn("found", F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)))
+     .write.parquet(f"{folder}/found"))
+    searched = spark.read.parquet(f"{folder}/found")
+    some = searched.filter(F.size("found") > 0).withColumns({"one": F.xxhash64("text"), "two": F.hash("text")})
     values = some.select(F.explode("found").alias("value")).distinct().withColumn("kind", _kind(F.col("value")))
     surrogates = assign_surrogates(values, key)
     places = some.select("one", "two", F.posexplode("found").alias("at", "value")).distinct().join(surrogates, "value")
@@ -122,5 +132,5 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     def columns(count: Column) -> list[Column]:
         return [F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in names] + [count.alias("replaced")]
 
-    plain = whole.filter("found is null or size(found) = 0")
+    plain = rows.filter(~marked).union(searched.filter(F.size("found") == 0).select("text", "row"))
     return plain.select(*columns(F.lit(0))).union(rebuilt.select(*columns(F.size("found"))))
