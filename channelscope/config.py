@@ -106,8 +106,6 @@ class ChannelConfig:
     combined_sales_weight: float = 0.3
     # Sales on these dates form a one-day week at the start of the span and are left out.
     excluded_sale_dates: tuple = (dt.date(2023, 1, 1),)
-    # Money is summed exactly as integer units of 10**-money_scale.
-    money_scale: int = 2
 
     def pairs(self):
         """(channel, brand) pairs that feed market scores, in channel then brand order."""

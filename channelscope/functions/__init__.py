@@ -3,21 +3,20 @@
 from channelscope.functions.columns import (
     channel_key,
     clean_text,
+    exact_money,
     exclude_dates,
-    money_to_units,
     parse_plain_number,
     ratio,
     row_argmax,
     row_mean,
     strip_space,
-    units_to_money,
     week_start,
     weighted_sum,
 )
 from channelscope.functions.scaling import MinMaxFit, min_max_scale
 
 __all__ = [
-    "channel_key", "clean_text", "exclude_dates", "money_to_units", "parse_plain_number", "ratio",
-    "row_argmax", "row_mean", "strip_space", "units_to_money", "week_start", "weighted_sum",
+    "channel_key", "clean_text", "exact_money", "exclude_dates", "parse_plain_number", "ratio",
+    "row_argmax", "row_mean", "strip_space", "week_start", "weighted_sum",
     "MinMaxFit", "min_max_scale",
 ]

@@ -143,18 +143,9 @@ def row_argmax(named_cols: Sequence[tuple]) -> Column:
     return F.when(best.isNotNull(), F.element_at(names, best.getField("p")))
 
 
-def money_to_units(c, scale: int = 2) -> Column:
-    """Money as an exact integer count of 10**-scale units (cents by default).
-
-    Summing these longs is exact and independent of partitioning, and stays in the
-    fixed-width hash aggregate.
-    """
-    return F.round(_col(c) * F.lit(10 ** scale)).cast("long")
-
-
-def units_to_money(c, scale: int = 2) -> Column:
-    """Back from integer money units to a double amount."""
-    return _col(c).cast("double") / F.lit(float(10 ** scale))
+def exact_money(c) -> Column:
+    """Money as a decimal with ten places, so that sums are exact and independent of partitioning."""
+    return _col(c).cast("decimal(28,10)")
 
 
 def quantile_bins(c, edges: Column, labels: Sequence[str]) -> Column:

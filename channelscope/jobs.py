@@ -7,6 +7,7 @@ below `output_dir`, which defaults to a fresh folder under spark.checkpoint.dir.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -418,7 +419,7 @@ def model_round_trip_job(spark, root, model_path: str, output_dir: str | None =
 def batch_channel_scoring_job(spark, paths, model_path: str, output_dir: str | None = None):
     """Score CSV files of feature rows (bound by header name) with a saved model.
 
-    Predictions are written partitioned by their source file and returned: source_file,
+    Predictions are written with the path of their source file and returned: source_file,
     week_start, city_id, predicted_channel.
     """
     from channelscope.plans.model import KEYS, ChannelModel
@@ -432,24 +433,32 @@ def batch_channel_scoring_job(spark, paths, model_path: str, output_dir: str | N
     rows = read_csv(spark, paths, schema)
     scored = model.predict(rows, keep=("source_file", *KEYS))
     out = output_dir or fresh_folder(spark, "batch_scores")
-    scored.write.mode("overwrite").partitionBy("source_file").parquet(out)
+    scored.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select("source_file", *KEYS, "predicted_channel")
 
 
-def best_run_registration_job(spark, root, model_name: str = "channel-model", output_dir: str | None = None):
+def best_run_registration_job(spark, root, model_name: str = "channel-model", registry: str | None = None):
     """Register the latest experiment's best run as the next version of model_name.
 
-    Fails when no run of the latest experiment records f1_score.  Appends the new version
-    row, shaped like model_versions, to `output_dir/model_versions` and returns it.
+    registry is the versions table that the job reads and appends to, so a second run gives the
+    next version.  Where it does not exist yet, or none is named, it starts as a copy of
+    model_versions.  Fails before writing when no run of the latest experiment records f1_score.
     """
     model_runs, versions = _load(spark, root, "model_runs", "model_versions")
-    row = runs.best_run_registration(model_runs, versions, model_name)
-    out = output_dir or fresh_folder(spark, "registrations")
-    registered = write_table(row, f"{out}/registration")
+    target = registry or f"{fresh_folder(spark, 'registrations')}/model_versions"
+    try:
+        versions, exists = spark.read.schema(versions.schema).parquet(target), True
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        exists = False
+    registered = write_table(runs.best_run_registration(model_runs, versions, model_name), fresh_folder(spark, "registration"))
     if registered.isEmpty():
         raise runs.RegistrationError("no run of the latest experiment records f1_score")
-    version_rows = registered.select(
-        F.concat_ws(":", "model_name", F.col("version").cast("string")).alias("version_id"), "model_name",
-        "version", F.current_timestamp().alias("created_at"), "source_path", "run_id")
-    version_rows.write.mode("append").parquet(f"{out}/model_versions")
+    next_id = versions.agg((F.coalesce(F.max("version_id"), F.lit(0)) + 1).alias("n")).first()["n"]
+    row = registered.select(F.lit(next_id).alias("version_id"), "model_name", "version", F.current_timestamp().alias("created_at"), "run_id", "source_path")
+    row = row.select(*[F.col(f.name).cast(f.dataType) for f in versions.schema.fields])
+    if not exists:
+        versions.write.parquet(target)
+    row.write.mode("append").parquet(target)
     return registered

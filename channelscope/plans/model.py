@@ -89,6 +89,9 @@ def train_channel_model(features: DataFrame, seed: int = 42, test_fraction: floa
     rows = labelled_rows(features).withColumn("is_test", holdout_flag(seed, test_fraction, KEYS))
     indexer = fit_label_indexer(rows)
     indexed = indexer.transform(rows)
+    # Trees need a bin for every category and one for values unseen in training.
+    kinds = rows.agg(*[F.count_distinct(c).alias(c) for c in CATEGORICAL]).first()
+    params = {"maxBins": max(32, *(n + 1 for n in kinds)), **(params or {})}
     model = build_pipeline(feature_schema(), indexer, params).fit(indexed.filter(~F.col("is_test")))
     test = model.transform(indexed.filter(F.col("is_test")))
     return model, test.select(*KEYS, LABEL, "predicted_channel")
@@ -123,7 +126,7 @@ class ChannelModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ChannelModel":
         schema_json = spark.read.json(f"{path}/input_schema").first()["input_schema"]
-        return cls(PipelineModel.load(f"{path}/pipeline"), T.StructType.fromJson(json.loads(schema_json)))
+        return cls(PipelineModel.read().session(spark).load(f"{path}/pipeline"), T.StructType.fromJson(json.loads(schema_json)))
 
     def predict(self, rows: DataFrame, keep=KEYS) -> DataFrame:
         """keep columns plus predicted_channel (a label text, never null) per input row.

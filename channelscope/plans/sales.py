@@ -14,10 +14,9 @@ from channelscope.config import DEFAULT_CONFIG, ChannelConfig
 from channelscope.functions.columns import (
     channel_key,
     clean_text,
+    exact_money,
     exclude_dates,
-    money_to_units,
     ratio,
-    units_to_money,
     week_start,
 )
 from channelscope.operators.dedup import latest_per_key
@@ -39,7 +38,7 @@ def sales_lines(retail: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG) -> DataF
     """Current sales lines usable for weekly figures.
 
     Drops excluded dates, null sale_date or city_id and channels outside the five known
-    ones; channel becomes its key.  Adds week_start, money (sales as exact integer units)
+    ones; channel becomes its key.  Adds week_start, money (sales as an exact decimal)
     and units (units_sold), both with null as 0.
     """
     cur = current_sales(retail)
@@ -50,7 +49,7 @@ def sales_lines(retail: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG) -> DataF
         .filter(F.col("channel").isNotNull())
         .withColumns({
             "week_start": week_start("sale_date"),
-            "money": F.coalesce(money_to_units("sales", cfg.money_scale), F.lit(0)),
+            "money": F.coalesce(exact_money("sales"), F.lit(0)),
             "units": F.coalesce(F.col("units_sold"), F.lit(0)),
         })
     )
@@ -68,7 +67,7 @@ def weekly_channel_sales(retail: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG)
     agg = lines.groupBy("week_start", "city_id").agg(*money, *units)
     return agg.select(
         "week_start", "city_id",
-        *[units_to_money(F.col(f"_{c}_money"), cfg.money_scale).alias(f"{c}_sales") for c in cfg.channels],
+        *[F.col(f"_{c}_money").cast("double").alias(f"{c}_sales") for c in cfg.channels],
         *[F.col(f"{c}_units").cast("long") for c in cfg.channels],
     )
 
@@ -130,7 +129,7 @@ def sku_weekly_sales(retail: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG) ->
         F.count_distinct("city_id").alias("cities"),
     )
     return agg.select("week_start", "sku_id", "channel", "lines",
-                      units_to_money(F.col("_money"), cfg.money_scale).alias("sales"), "units", "cities")
+                      F.col("_money").cast("double").alias("sales"), "units", "cities")
 
 
 def _city_channel_totals(retail: DataFrame, cfg: ChannelConfig) -> DataFrame:
@@ -144,7 +143,7 @@ def _mix(totals: DataFrame, group: str, cfg: ChannelConfig) -> DataFrame:
     agg = totals.groupBy(group, "channel").agg(F.sum("money").alias("money"), F.sum("units").alias("units"))
     w = Window.partitionBy(group)
     share = F.when(F.sum("money").over(w) != 0, F.col("money") / F.sum("money").over(w))
-    return agg.select(group, "channel", units_to_money(F.col("money"), cfg.money_scale).alias("sales"),
+    return agg.select(group, "channel", F.col("money").cast("double").alias("sales"),
                       F.col("units").cast("long").alias("units"), share.cast("double").alias("share"))
 
 
@@ -173,7 +172,7 @@ def sales_by_flavor_channel(retail: DataFrame, products: DataFrame, cfg: Channel
     agg = joined.groupBy("flavor", "channel").agg(
         F.sum("lines").alias("lines"), F.sum("money").alias("money"), F.sum("units").alias("units"))
     return agg.select("flavor", "channel", F.col("lines").cast("long"),
-                      units_to_money(F.col("money"), cfg.money_scale).alias("sales"), F.col("units").cast("long"))
+                      F.col("money").cast("double").alias("sales"), F.col("units").cast("long"))
 
 
 def late_arrival_report(retail: DataFrame, threshold_days: int = 7) -> DataFrame:

@@ -22,6 +22,10 @@ class SourceError(RuntimeError):
     """A required source is missing, unreadable or stored with the wrong types."""
 
 
+class SourceMissing(SourceError):
+    """A source that is not there or cannot be read."""
+
+
 def source_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -44,7 +48,7 @@ def load_source(spark: SparkSession, root: str, name: str, schema: T.StructType
     try:
         stored = spark.read.parquet(path).schema
     except Exception as exc:
-        raise SourceError(f"source {name!r} is missing or unreadable at {path}: {exc}") from exc
+        raise SourceMissing(f"source {name!r} is missing or unreadable at {path}: {exc}") from exc
     have = {f.name: f.dataType for f in stored.fields}
     for f in schema.fields:
         if f.name not in have:
@@ -61,7 +65,7 @@ def load_sources(spark: SparkSession, root: str, names: Iterable[str] = RAW_SOUR
     for name in names:
         try:
             out[name] = load_source(spark, root, name)
-        except SourceError:
+        except SourceMissing:
             if name not in optional:
                 raise
             out[name] = None
