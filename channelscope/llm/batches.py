@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 3 << 20
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text",
@@ -29,6 +29,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text",
             end = max(at + 1, int(np.searchsorted(size, before + slice_bytes, side="right")))
             yield batch.slice(at, end - at)
             at = end
+        pa.default_memory_pool().release_unused()
 
 
 def document_key(doc_id: str = "doc_id", text: str = "text") -> Column:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from channelscope.llm.batches import text_slices
-from channelscope.llm.tokens import load_tokenizer
+from channelscope.llm.tokens import TOKEN_SLICE, load_tokenizer
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, decode: bool = False, doc_id: str = "doc_id",
@@ -22,7 +22,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, decode: bool = False,
     """
     def run(batches):
         tokenizer = load_tokenizer(tokenizer_path)
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, slice_bytes=TOKEN_SLICE):
             ids = tokenizer.encode(part.column("text"))
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
             flat = np.concatenate(ids).astype(np.int32)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelscope.llm.batches import text_slices
-from channelscope.llm.tokens import load_tokenizer
+from channelscope.llm.tokens import TOKEN_SLICE, load_tokenizer
 from channelscope.session import fresh_folder
 
 CACHE_SCHEMA = "digest binary, n_tokens long"
@@ -54,7 +54,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache: str | None = None,
 
     def run(batches):
         tokenizer = load_tokenizer(tokenizer_path)
-        for part in text_slices(batches):
+        for part in text_slices(batches, slice_bytes=TOKEN_SLICE):
             yield pa.RecordBatch.from_arrays([part.column("digest"), pa.array(tokenizer.count(part.column("text")))],
                                              ["digest", "n_tokens"])
 

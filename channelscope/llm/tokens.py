@@ -16,6 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
+# Bytes of text that share one table; larger slices repeat fewer chunks.
+TOKEN_SLICE = 8 << 20
 SPACE = r"[\s\x0b\x{85}\p{Z}]"
 # Latin letters, digits, signs and line breaks: characters whose class is the same in every library.
 PLAIN = r"^[\t\n\r\x20-\x7e\x{a1}-\x{24f}\x{2010}-\x{2027}\x{20ac}]*$"
