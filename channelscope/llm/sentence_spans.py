@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from channelscope.llm.batches import document_key, text_slices
 from channelscope.llm.words import BASE, BASE_INVERSE, SPACE_BYTES, mix, powers, split_words, text_bytes
+from channelscope.session import fresh_folder
 
 NEWLINE, STOPS = 10, np.frombuffer(b".!?", np.uint8)
 
@@ -62,8 +63,9 @@ def drop_repeated_spans(docs: DataFrame, run: int = 3, min_words: int = 15) -> D
     short stock phrases stay.  White space inside a run does not matter.  The first place is the one
     with the smallest doc_id, then the earliest.  All columns stay as they are but text; the new
     column removed_sentences counts what went.  An emptied text becomes "", null stays null, and
-    rows that repeat a doc_id count as one document.  Runs are reduced to one row per hash before
-    they are joined back, so a passage in a third of all documents adds one row per task.
+    rows that repeat a doc_id count as one document.  Runs are reduced to one row per hash and
+    written before they are joined back.  Both sides of that join then come straight from a shuffle,
+    so adaptive execution can split a passage that a third of all documents share over many tasks.
     """
     rest = [c for c in docs.columns if c not in ("text", "removed_sentences")]
     keyed = docs.select(document_key().alias("key"), "text")
@@ -78,7 +80,10 @@ def drop_repeated_spans(docs: DataFrame, run: int = 3, min_words: int = 15) -> D
 
     runs = keyed.mapInArrow(hash_runs, "key long, value long, start int, end int")
     place = F.struct("key", "start")
-    repeated = runs.groupBy("value").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first != last").select("value", "first")
+    folder = fresh_folder(docs.sparkSession, "repeated-spans")
+    (runs.groupBy("value").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first != last").select("value", "first")
+     .write.parquet(f"{folder}/repeated"))
+    repeated = docs.sparkSession.read.parquet(f"{folder}/repeated")
     covered = (runs.join(repeated, "value").filter(place != F.col("first"))
                .groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
