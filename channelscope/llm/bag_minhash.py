@@ -119,32 +119,33 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, shingle: int
     bucket of thousands gives thousands of pairs and not millions.  Odd and even bands rank leaders
     differently, which leaves two similar texts many chances to meet in a bucket led by one of them
     or by a text like both.  A text without words links with nothing.  Rows that repeat a doc_id
-    count as one document.
+    count as one document.  Every table that is joined to a possibly hot key is written first, so both
+    sides come straight from a shuffle and adaptive execution can split that key over many tasks.
     """
     spark = docs.sparkSession
     folder = fresh_folder(spark, "near-duplicates")
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     keyed = docs.select(document_key().alias("key"), "text")
-    _sketches(keyed, shingle).write.parquet(f"{folder}/sketches")
-    sketches = spark.read.parquet(f"{folder}/sketches")
-    first = sketches.filter("content is not null").groupBy("content").agg(F.min("key").alias("first"))
+    sketches = written(_sketches(keyed, shingle), "sketches")
+    first = written(sketches.filter("content is not null").groupBy("content").agg(F.min("key").alias("first")), "first")
     copies = sketches.select("key", "content").join(first, "content").filter("key != first").select(F.col("key").alias("a"), F.col("first").alias("b"))
 
     single = sketches.join(first.select(F.col("first").alias("key")), "key", "left_semi")
     entries = single.select("key", F.posexplode("bands").alias("band", "value"))
     rank = F.struct(F.xxhash64("key", F.col("band") % 2).alias("rank"), "key")
-    leaders = (entries.groupBy("band", "value").agg(F.min(rank).alias("leader"), F.count("*").alias("n")).filter("n > 1")
-               .select("band", "value", F.col("leader.key").alias("leader")))
-    pairs = (entries.join(leaders, ["band", "value"]).filter("key != leader")
-             .select(F.greatest("key", "leader").alias("a"), F.least("key", "leader").alias("b")).distinct())
-    pairs.write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
+    leaders = written(entries.groupBy("band", "value").agg(F.min(rank).alias("leader"), F.count("*").alias("n")).filter("n > 1")
+                      .select("band", "value", F.col("leader.key").alias("leader")), "leaders")
+    pairs = written(entries.join(leaders, ["band", "value"]).filter("key != leader")
+                    .select(F.greatest("key", "leader").alias("a"), F.least("key", "leader").alias("b")).distinct(), "pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    keyed.join(needed, "key", "left_semi").write.parquet(f"{folder}/texts")
-    texts = spark.read.parquet(f"{folder}/texts").dropDuplicates(["key"])
+    texts = written(keyed.join(needed, "key", "left_semi").dropDuplicates(["key"]), "texts")
     both = (pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b"))
-    copies.union(_verified(both, threshold, shingle)).distinct().write.parquet(f"{folder}/links")
-    links = spark.read.parquet(f"{folder}/links")
+    links = written(copies.union(_verified(both, threshold, shingle)).distinct(), "links")
     groups = connected_components(links)
     degree = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("n_links"))
     return (sketches.select("key").distinct().join(groups.withColumnRenamed("node", "key"), "key", "left").join(degree, "key", "left")
