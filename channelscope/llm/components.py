@@ -14,8 +14,9 @@ def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
     Alternates two steps until links stop changing: every node hands its larger neighbours to its
     smallest one, then its smaller neighbours.  Links shrink to stars around the smallest nodes in
     a number of rounds that follows the logarithm of the nodes.  Only the smallest neighbour per
-    node is aggregated, so a node with very many links never fills one task.  Each round is written
-    below the shared folder, so a lost executor costs one round at most.
+    node is aggregated, and it is written before it is joined back, so adaptive execution can split a
+    node with very many links over many tasks.  Each round is written below the shared folder, so a
+    lost executor costs one round at most.
     """
     spark = links.sparkSession
     folder = fresh_folder(spark, "components")
@@ -24,7 +25,8 @@ def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
     edges, before = spark.read.parquet(f"{folder}/0"), None
     for step in range(1, max_rounds + 1):
         both = edges.union(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))
-        least = both.groupBy("node").agg(F.least(F.min("to"), F.first("node")).alias("root"))
+        both.groupBy("node").agg(F.least(F.min("to"), F.first("node")).alias("root")).write.parquet(f"{folder}/{step}-least")
+        least = spark.read.parquet(f"{folder}/{step}-least")
         large = both.join(least, "node").filter("to > node").select(F.col("to").alias("node"), F.col("root").alias("to")).distinct()
         root = large.groupBy("node").agg(F.min("to").alias("root"))
         small = (large.join(root, "node").select(F.explode(F.array("node", "to")).alias("node"), F.col("root").alias("to"))
