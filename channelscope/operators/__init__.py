@@ -2,11 +2,11 @@
 
 from channelscope.operators.dedup import distinct_by_key, latest_per_key
 from channelscope.operators.ranking import first_per_group, top_n_per_group
-from channelscope.operators.pivots import conditional_counts, conditional_sums
+from channelscope.operators.pivots import conditional_sums
 from channelscope.operators.joins import join_metrics, left_join
 from channelscope.operators.median import exact_median
 
 __all__ = [
     "distinct_by_key", "latest_per_key", "first_per_group", "top_n_per_group",
-    "conditional_counts", "conditional_sums", "join_metrics", "left_join", "exact_median",
+    "conditional_sums", "join_metrics", "left_join", "exact_median",
 ]

@@ -27,11 +27,6 @@ def conditional_sums(on: Column | str, values: Mapping[str, str], measure: Colum
     return [F.coalesce(F.sum(F.when(on == F.lit(v), measure)), F.lit(zero)).alias(name) for v, name in values.items()]
 
 
-def conditional_counts(on: Column, values: Mapping[str, str], counted: Column | None = None) -> list:
-    """count(counted) per value of `on`, one column each; zero when absent."""
-    return [F.count(F.when(on == F.lit(v), counted if counted is not None else F.lit(1))).alias(name) for v, name in values.items()]
-
-
 def pair_sums(a: Column | str, b: Column | str, pairs: Iterable[tuple], measure: Column | str) -> list:
     """sum(measure) where a == x and b == y for each declared (x, y, name); null when absent."""
     if isinstance(a, str) and isinstance(b, str) and isinstance(measure, str):

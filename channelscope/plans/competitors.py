@@ -58,7 +58,8 @@ def competitor_sentiment_impact(signals: DataFrame, cfg: ChannelConfig = DEFAULT
     channel key and normalised brand; null impacts count as 0.
     """
     s = unique_signals(signals)
-    mm = MinMaxFit(s, ["sentiment_score", "mentions_count", "share_of_voice"])
+    # Copies change neither minimum nor maximum, so the fit reads the signals without a shuffle.
+    mm = MinMaxFit(signals, ["sentiment_score", "mentions_count", "share_of_voice"])
     impact = mm.scaled("sentiment_score") * (mm.scaled("mentions_count") + mm.scaled("share_of_voice"))
     s = mm.attach(s).select(
         "week_start", channel_key("channel", cfg.sales_spellings).alias("channel"), clean_text("brand").alias("brand"),

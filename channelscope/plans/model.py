@@ -140,10 +140,6 @@ class ChannelModel:
         return self.pipeline.transform(inputs).select(*keep, "predicted_channel")
 
 
-def predict_with(model: PipelineModel, rows: DataFrame, keep=KEYS) -> DataFrame:
-    return ChannelModel(model, feature_schema()).predict(rows, keep)
-
-
 def run_record(run_id: str, metrics: DataFrame, params: dict) -> DataFrame:
     """One training run as a row shaped like the run table: run_id, params and metrics."""
     param_list = F.array(*[F.struct(F.lit(k).alias("name"), F.lit(str(v)).alias("value")) for k, v in sorted(params.items())])
