@@ -1,15 +1,15 @@
 """Merging arriving batches into a current table keyed by some columns.
 
-The table lives in a folder as numbered parquet snapshots (`v000001`, `v000002`, ...)
-and a ledger of the batches merged so far (`_ledger`, one JSON row per batch).  A
-merge reads the newest snapshot, unions the batch, keeps the newest row per key and
-writes the next snapshot; only then is the batch appended to the ledger, so the ledger
-row is the commit point.  A job stopped between the two leaves an unreferenced snapshot
-folder and merges that batch again on restart, which gives the same rows.
+The table lives in a folder as change sets, one parquet folder per merged batch, and a ledger
+(`_ledger`, one JSON row per change set).  A merge writes the batch's rows and nothing else, so
+its cost follows the batch and not the table.  Reading keeps the newest row per key over all
+change sets.  Whenever FAN_IN change sets of one level exist, they are merged into a single one
+of the next level, so a row is rewritten a few times at most and a read opens few folders.
 
-Replaying a batch that is already in the ledger is skipped, and because the newest row
-per key wins with a full tie-break, merging the same rows twice could not change the
-table anyway.  Batch boundaries do not matter for the same reason.
+The ledger row is the commit point.  A job stopped before it leaves a folder that nothing refers
+to, and merges that batch again on restart.  A batch in the ledger is skipped, so replays change
+nothing, and because the newest row wins with a full tie-break, batch boundaries do not matter.
+Change sets that a merge replaced stay on disk for readers that still use them.
 
 Every step is a Spark job on any Hadoop filesystem: the folder should sit below the
 shared checkpoint folder or another location every executor reaches.
@@ -17,18 +17,22 @@ shared checkpoint folder or another location every executor reaches.
 
 from __future__ import annotations
 
+import uuid
 from typing import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from channelscope.operators.dedup import latest_per_key
 
+FAN_IN = 8
 LEDGER_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.StringType()),
-    T.StructField("version", T.LongType()),
+    T.StructField("batch_id", T.StringType()),  # null for merged change sets
+    T.StructField("folder", T.StringType()),
+    T.StructField("level", T.IntegerType()),
+    T.StructField("replaces", T.ArrayType(T.StringType())),
 ])
 
 
@@ -44,48 +48,60 @@ class KeyedTable:
         self.order_by = list(order_by)
         self.tie_break = list(tie_break)
 
-    def _ledger(self) -> DataFrame | None:
+    def _ledger(self) -> DataFrame:
         try:
             return self.spark.read.schema(LEDGER_SCHEMA).json(f"{self.root}/_ledger")
-        except AnalysisException:
-            return None
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], LEDGER_SCHEMA)
 
-    def merged_batches(self) -> dict:
-        """batch_id -> snapshot version it produced (one small row per merged batch)."""
-        ledger = self._ledger()
-        return {} if ledger is None else {r.batch_id: r.version for r in ledger.collect()}
+    def has(self, batch_id: str) -> bool:
+        """Whether a batch has been merged."""
+        return not self._ledger().filter(F.col("batch_id") == batch_id).isEmpty()
 
     def version(self) -> int:
-        """Newest committed snapshot number, 0 for an empty table."""
-        return max(self.merged_batches().values(), default=0)
+        """The number of batches merged so far."""
+        return self._ledger().filter(F.col("batch_id").isNotNull()).count()
 
-    def _snapshot(self, version: int) -> str:
-        return f"{self.root}/v{version:06d}"
+    def _live(self) -> list:
+        """Folder and level of the change sets that make up the table, a few per level."""
+        ledger = self._ledger()
+        replaced = ledger.select(F.explode("replaces").alias("folder"))
+        return ledger.join(replaced, "folder", "left_anti").select("folder", "level").collect()
 
-    def read(self) -> DataFrame:
-        """The current rows; an empty frame before the first merge."""
-        v = self.version()
-        if v == 0:
+    def _rows(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._snapshot(v))
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{f}" for f in folders])
 
-    def merge(self, batch_id: str, batch: DataFrame, merged: dict | None = None) -> bool:
-        """Merge one batch; False when the ledger already holds it.
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.key, self.order_by, self.tie_break)
 
-        `merged` is the ledger as already read by the caller; it is updated in place.
-        """
-        merged = self.merged_batches() if merged is None else merged
-        if batch_id in merged:
-            return False
-        current = max(merged.values(), default=0)
-        rows = batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        if current:
-            rows = self.spark.read.schema(self.schema).parquet(self._snapshot(current)).unionByName(rows)
-        newest = latest_per_key(rows, self.key, self.order_by, self.tie_break)
-        newest.write.mode("overwrite").parquet(self._snapshot(current + 1))
-        entry = self.spark.createDataFrame([(batch_id, current + 1)], LEDGER_SCHEMA)
+    def changes(self) -> DataFrame:
+        """Every stored row, older versions of a key included."""
+        return self._rows([s.folder for s in self._live()])
+
+    def read(self, arrived: DataFrame | None = None) -> DataFrame:
+        """The current rows, as if the rows `arrived` had been merged already."""
+        rows = self.changes()
+        return self._newest(rows if arrived is None else rows.unionByName(arrived))
+
+    def _commit(self, rows: DataFrame, batch_id: str | None, level: int, replaces: Sequence[str] = ()) -> None:
+        folder = f"level-{level}/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.root}/{folder}")
+        entry = self.spark.createDataFrame([(batch_id, folder, level, list(replaces))], LEDGER_SCHEMA)
         entry.coalesce(1).write.mode("append").json(f"{self.root}/_ledger")
-        merged[batch_id] = current + 1
+
+    def merge(self, batch_id: str, batch: DataFrame) -> bool:
+        """Merge one batch; False when the ledger already holds it."""
+        if self.has(batch_id):
+            return False
+        self._commit(batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]), batch_id, 0)
+        level, live = 0, self._live()
+        while len(full := [s.folder for s in live if s.level == level]) >= FAN_IN:
+            self._commit(self._newest(self._rows(full)), None, level + 1, full)
+            level, live = level + 1, self._live()
         return True
 
     def merge_all(self, batches: Iterable[tuple[str, DataFrame]]) -> DataFrame:
@@ -94,7 +110,6 @@ class KeyedTable:
         After a stop, calling this again with the same batches resumes after the last
         committed one.
         """
-        merged = self.merged_batches()
         for batch_id, batch in batches:
-            self.merge(batch_id, batch, merged)
+            self.merge(batch_id, batch)
         return self.read()

@@ -1,8 +1,8 @@
 """Tables kept equal to a batch plan over a stream's current rows, one micro-batch at a time.
 
 A stream of rows keyed by an id (sale_id, response_id, ...) may repeat ids, correct
-them later, or arrive late for an old week.  The view keeps two things below its root,
-as numbered parquet snapshots committed together by one ledger row per micro-batch:
+them later, or arrive late for an old week.  The view keeps two kinds of keyed tables
+below its root, each as change sets (see channelscope.operators.merge):
 
 * `rows`: the current row per id (the newest by an order column), and
 * `out/<name>`: each output of `compute(rows)`, keyed by group columns.
@@ -10,14 +10,16 @@ as numbered parquet snapshots committed together by one ledger row per micro-bat
 For a micro-batch, the touched groups are those of the batch's rows and those of the
 older versions of the same ids (a correction can move a sale to another week).  Only
 those groups are recomputed, with the same batch plan, from the current rows that fall
-in them; every other group's output rows are carried over.  So the outputs always equal
-the batch plan over the whole stream so far: corrections replace, exact repeats add
-nothing, late rows update their old group, and exact medians and distinct counts stay
-exact.  The batch plan must compute each group from that group's rows alone.
-
-Each micro-batch is processed by `foreachBatch`; Spark's checkpoint keeps the offsets,
-and the ledger makes a micro-batch that is replayed after a restart a no-op once it has
-been committed.  All folders should sit below the shared checkpoint folder.
+in them, and only their rows are written; a group left without rows is marked as gone.
+So the outputs always equal the batch plan over the whole stream so far: corrections
+replace, exact repeats add nothing, late rows update their old group, and exact medians
+and distinct counts stay exact.  The batch plan must compute each group from that group's
+rows alone and give at most one row per group.
+
+Each micro-batch is processed by `foreachBatch`; Spark's checkpoint keeps the offsets.
+The rows are committed last, so a micro-batch stopped half-way is processed again with
+the same result, and one that was committed is skipped.  All folders should sit below the
+shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -27,10 +29,9 @@ from typing import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
-from channelscope.operators.dedup import latest_per_key
-from channelscope.operators.merge import LEDGER_SCHEMA
+from channelscope.operators.merge import KeyedTable
+from channelscope.session import cut_lineage
 
 
 class IncrementalView:
@@ -44,71 +45,36 @@ class IncrementalView:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: Sequence[str],
                  order_by: Sequence[str], groups: Sequence[Column],
                  compute: Callable[[DataFrame], dict]):
-        self.spark = spark
-        self.root = root.rstrip("/")
         self.schema = schema
         self.key = list(key)
-        self.order_by = list(order_by)
         self.groups = list(groups)
         self.compute = compute
-        empty = spark.createDataFrame([], schema)
+        root, empty = root.rstrip("/"), spark.createDataFrame([], schema)
         self.group_names = empty.select(*self.groups).columns
-        self.out_schemas = {name: df.schema for name, df in compute(empty).items()}
-
-    # ------------------------------------------------------------ ledger and snapshots
-
-    def committed(self) -> dict:
-        """micro-batch id -> snapshot version it produced."""
-        try:
-            ledger = self.spark.read.schema(LEDGER_SCHEMA).json(f"{self.root}/_ledger")
-            return {r.batch_id: r.version for r in ledger.collect()}
-        except AnalysisException:
-            return {}
-
-    def _read(self, folder: str, schema: T.StructType, version: int) -> DataFrame:
-        if version == 0:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}/v{version:06d}")
+        self.rows = KeyedTable(spark, f"{root}/rows", schema, key, order_by)
+        marks = [T.StructField("_gone", T.BooleanType()), T.StructField("_batch", T.LongType())]
+        self.outputs = {name: KeyedTable(spark, f"{root}/out/{name}", T.StructType(df.schema.fields + marks), self.group_names, ["_batch"])
+                        for name, df in compute(empty).items()}
 
     def read(self, name: str) -> DataFrame:
         """The current rows of one output."""
-        version = max(self.committed().values(), default=0)
-        return self._read(f"out/{name}", self.out_schemas[name], version)
-
-    def current_rows(self) -> DataFrame:
-        return self._read("rows", self.schema, max(self.committed().values(), default=0))
-
-    # ------------------------------------------------------------ one micro-batch
+        return self.outputs[name].read().filter(~F.col("_gone")).drop("_gone", "_batch")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch; a batch already in the ledger changes nothing."""
-        ledger = self.committed()
-        if str(batch_id) in ledger:
+        """Apply one micro-batch; a batch that was committed before changes nothing."""
+        if self.rows.has(str(batch_id)):
             return
-        version = max(ledger.values(), default=0)
-        nxt = version + 1
         arrived = batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        old_rows = self._read("rows", self.schema, version)
-
-        # Groups touched by the batch: of its rows and of the older versions of its ids.
         tags = [g.alias(f"_g{i}") for i, g in enumerate(self.groups)]
         tag_names = [f"_g{i}" for i in range(len(tags))]
-        replaced = old_rows.join(arrived.select(*self.key).distinct(), self.key, "left_semi")
-        touched = arrived.select(*tags).unionByName(replaced.select(*tags)).distinct()
-
-        rows = latest_per_key(old_rows.unionByName(arrived), self.key, self.order_by)
-        rows.write.mode("overwrite").parquet(f"{self.root}/rows/v{nxt:06d}")
-        rows = self._read("rows", self.schema, nxt)
-
-        in_touched = rows.select("*", *tags).join(touched, tag_names, "left_semi").drop(*tag_names)
-        recomputed = self.compute(in_touched)
-        touched_groups = touched.toDF(*self.group_names)
-        for name, schema in self.out_schemas.items():
-            kept = self._read(f"out/{name}", schema, version).join(touched_groups, self.group_names, "left_anti")
-            fresh = kept.unionByName(recomputed[name].select(*schema.fieldNames()))
-            fresh.write.mode("overwrite").parquet(f"{self.root}/out/{name}/v{nxt:06d}")
-        entry = self.spark.createDataFrame([(str(batch_id), nxt)], LEDGER_SCHEMA)
-        entry.coalesce(1).write.mode("append").json(f"{self.root}/_ledger")
+        replaced = self.rows.changes().join(arrived.select(*self.key).distinct(), self.key, "left_semi")
+        touched = cut_lineage(arrived.select(*tags).unionByName(replaced.select(*tags)).dropna().distinct())
+
+        in_touched = self.rows.read(arrived).select("*", *tags).join(touched, tag_names, "left_semi").drop(*tag_names)
+        for name, rows in self.compute(in_touched).items():
+            fresh = touched.toDF(*self.group_names).join(rows.withColumn("_found", F.lit(True)), self.group_names, "left")
+            self.outputs[name].merge(str(batch_id), fresh.withColumns({"_gone": F.col("_found").isNull(), "_batch": F.lit(batch_id)}))
+        self.rows.merge(str(batch_id), arrived)
 
     # ------------------------------------------------------------ running the stream
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from channelscope.operators.merge import KeyedTable
+from channelscope.operators.merge import FAN_IN, KeyedTable
 from channelscope.plans.upserts import current_factors_table, current_sales_table
 from channelscope.schemas import SOURCE_SCHEMAS
 
@@ -58,3 +58,14 @@ def test_factor_ties_go_to_the_largest_record_id(spark, scratch):
     table.merge_all([("b1", df.filter("record_id = 3")), ("b2", df.filter("record_id < 3"))])
     (row,) = table.read().collect()
     assert row.record_id == 3 and row.festival == "Diwali"
+
+
+def test_a_merge_writes_its_batch_and_full_levels_are_merged(spark, scratch):
+    table = current_sales_table(spark, f"{scratch}/sales")
+    line = lambda i, amount: (i, dt.date(2024, 1, 1), 10, 100, "HoReCa", amount, 1, _ts(int(amount)))
+    for n in range(FAN_IN + 1):
+        table.merge(str(n), _sales(spark, [line(1, float(n)), line(10 + n, 1.0)]))
+        if n == 2:
+            assert table.changes().count() == 6  # three batches of two rows, none written twice
+    assert table.changes().count() == FAN_IN + 3  # one row per key of the merged level, and the last batch
+    assert {r[0]: r[5] for r in _final(table)} == {1: float(FAN_IN)} | {10 + n: 1.0 for n in range(FAN_IN + 1)}
