@@ -2,7 +2,9 @@
 runs one plan and returns its result as a DataFrame.
 
 Every job has the form job(spark, source_root, ...).  Jobs that persist results write
-below `output_dir`, which defaults to a fresh folder under spark.checkpoint.dir.
+below `output_dir`, which defaults to a fresh folder under spark.checkpoint.dir.  They never
+delete files: tables are written as versions (see channelscope.sources.versions), and a model, a
+split of clean and quarantined rows or a batch of scores needs a folder that does not exist yet.
 """
 
 from __future__ import annotations
@@ -12,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelscope.config import DEFAULT_CONFIG, ChannelConfig
+from channelscope.operators.quarantine import write_by_reason
 from channelscope.plans import cities as city_plans
 from channelscope.plans import competitors, consumers, evaluation, external, features, quality, runs, sales, scores
-from channelscope.session import fresh_folder
+from channelscope.session import cut_lineage, fresh_folder
 from channelscope.sources.tables import load_source, load_sources, source_tables_load
+from channelscope.sources.versions import current_version, write_version
 
 
 def _load(spark: SparkSession, root: str, *names: str):
@@ -24,9 +28,8 @@ def _load(spark: SparkSession, root: str, *names: str):
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write df as parquet, replacing the target, and return the written table."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write df as parquet, making it the current version below path, and return the written table."""
+    return df.sparkSession.read.parquet(write_version(df, path, lambda rows, folder: rows.write.parquet(folder)))
 
 
 # ---------------------------------------------------------------- sales facts
@@ -84,10 +87,8 @@ def approx_sale_value_quantiles_job(spark, root, cfg=DEFAULT_CONFIG):
 def retail_sales_ingest_job(spark, root, output_dir: str | None = None, cfg=DEFAULT_CONFIG):
     """Write the clean current sales table and the quarantine; return the clean table."""
     (retail,) = _load(spark, root, "retail_sales")
-    out = output_dir or fresh_folder(spark, "retail_sales_ingest")
-    valid, quarantine = sales.retail_sales_ingest(retail, cfg)
-    write_table(quarantine, f"{out}/quarantine")
-    return write_table(valid, f"{out}/clean")
+    clean, _ = write_by_reason(sales.retail_sales_ingest(retail, cfg), output_dir or fresh_folder(spark, "retail_sales_ingest"))
+    return clean
 
 
 # ---------------------------------------------------------------- cities
@@ -107,10 +108,8 @@ def city_income_brackets_job(spark, root, cfg=DEFAULT_CONFIG):
 
 def consumer_survey_ingest_job(spark, root, output_dir: str | None = None, cfg=DEFAULT_CONFIG):
     (survey,) = _load(spark, root, "consumer_survey")
-    out = output_dir or fresh_folder(spark, "consumer_survey_ingest")
-    valid, quarantine = consumers.consumer_survey_ingest(survey, cfg)
-    write_table(quarantine, f"{out}/quarantine")
-    return write_table(valid, f"{out}/clean")
+    clean, _ = write_by_reason(consumers.consumer_survey_ingest(survey, cfg), output_dir or fresh_folder(spark, "consumer_survey_ingest"))
+    return clean
 
 
 def consumer_channel_profile_job(spark, root, cfg=DEFAULT_CONFIG):
@@ -147,10 +146,8 @@ def channel_affinity_job(spark, root, cfg=DEFAULT_CONFIG):
 
 def competitor_signals_ingest_job(spark, root, output_dir: str | None = None, cfg=DEFAULT_CONFIG):
     (signals,) = _load(spark, root, "competitor_signals")
-    out = output_dir or fresh_folder(spark, "competitor_signals_ingest")
-    valid, quarantine = competitors.competitor_signals_ingest(signals, cfg)
-    write_table(quarantine, f"{out}/quarantine")
-    return write_table(valid, f"{out}/clean")
+    clean, _ = write_by_reason(competitors.competitor_signals_ingest(signals, cfg), output_dir or fresh_folder(spark, "competitor_signals_ingest"))
+    return clean
 
 
 def competitor_brand_weekly_job(spark, root, cfg=DEFAULT_CONFIG):
@@ -176,15 +173,20 @@ def scored_weeks_job(spark, root, cfg=DEFAULT_CONFIG, checkpoint: bool = False)
 
 
 def demographic_score_job(spark, root, cfg=DEFAULT_CONFIG):
-    return scores.demographic_score(scored_weeks_job(spark, root, cfg))
+    retail, cities, survey = _load(spark, root, "retail_sales", "cities", "consumer_survey")
+    return scores.demographic_score(cut_lineage(sales.weekly_channel_sales(retail, cfg)), city_plans.city_income_brackets(cities, cfg),
+                                    consumers.consumer_channel_profile(survey, cfg, checkpoint=True), cfg)
 
 
 def channel_market_scores_job(spark, root, cfg=DEFAULT_CONFIG):
-    return scores.channel_market_scores(scored_weeks_job(spark, root, cfg), cfg)
+    retail, survey, signals = _load(spark, root, "retail_sales", "consumer_survey", "competitor_signals")
+    affinity = scores.channel_affinity(consumers.consumer_channel_profile(survey, cfg, checkpoint=True), cfg)
+    impacts = competitors.weekly_pair_impacts(competitors.competitor_sentiment_impact(signals, cfg), cfg)
+    return scores.channel_market_scores(cut_lineage(sales.weekly_channel_sales(retail, cfg)), affinity, impacts, cfg)
 
 
 def optimal_channel_label_job(spark, root, cfg=DEFAULT_CONFIG):
-    return scores.optimal_channel_label(scored_weeks_job(spark, root, cfg), cfg)
+    return labels_job(spark, root, cfg)
 
 
 def feature_table(spark, root, cfg=DEFAULT_CONFIG, checkpoint: bool = False) -> DataFrame:
@@ -194,8 +196,8 @@ def feature_table(spark, root, cfg=DEFAULT_CONFIG, checkpoint: bool = False) ->
 
 
 def channel_feature_table_job(spark, root, output_dir: str | None = None, cfg=DEFAULT_CONFIG):
-    """Build the feature table, write it as parquet and as CSV with a header (both replacing
-    their targets), and return the parquet table."""
+    """Build the feature table, write it as parquet and as CSV with a header, and return the
+    parquet table."""
     from channelscope.sources.csv import write_csv
 
     out = output_dir or fresh_folder(spark, "channel_feature_table")
@@ -352,14 +354,13 @@ def market_factors_upsert_job(spark, batches, output_dir: str | None = None):
 
 
 def feature_table_csv_round_trip_job(spark, root, output_dir: str | None = None, cfg=DEFAULT_CONFIG):
-    """Write the feature table as CSV with a header (replacing the target) and read it back
-    with the feature table's declared schema."""
+    """Write the feature table as CSV with a header and read it back with the feature table's declared schema."""
     from channelscope.schemas import FEATURE_TABLE_SCHEMA
     from channelscope.sources.csv import read_csv, write_csv
 
     out = output_dir or fresh_folder(spark, "feature_table_csv")
     write_csv(feature_table(spark, root, cfg, checkpoint=True), out)
-    back = read_csv(spark, out, FEATURE_TABLE_SCHEMA)
+    back = read_csv(spark, current_version(spark, out), FEATURE_TABLE_SCHEMA)
     return back.select("week_start", "city_id", "optimal_channel", "city_name", "festival")
 
 
@@ -433,7 +434,7 @@ def batch_channel_scoring_job(spark, paths, model_path: str, output_dir: str | N
     rows = read_csv(spark, paths, schema)
     scored = model.predict(rows, keep=("source_file", *KEYS))
     out = output_dir or fresh_folder(spark, "batch_scores")
-    scored.write.mode("overwrite").parquet(out)
+    scored.write.parquet(out)
     return spark.read.parquet(out).select("source_file", *KEYS, "predicted_channel")
 
 

@@ -20,8 +20,8 @@ def unique_signals(signals: DataFrame) -> DataFrame:
     return distinct_by_key(signals.select(*SIGNAL_COLUMNS), "signal_id")
 
 
-def competitor_signals_ingest(signals: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG) -> tuple:
-    """Split signals into (valid, quarantine); the first failing check is the reason.
+def competitor_signals_ingest(signals: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Signals with the first failing check as reason, null for valid ones.
 
     Checks in order: missing_week, not_monday, unknown_channel, missing_brand.  Valid rows
     carry the channel key and a trimmed, lower-cased brand.
@@ -33,9 +33,8 @@ def competitor_signals_ingest(signals: DataFrame, cfg: ChannelConfig = DEFAULT_C
               .when(F.weekday("week_start") != 0, F.lit("not_monday"))
               .when(key.isNull(), F.lit("unknown_channel"))
               .when(brand.isNull() | (brand == ""), F.lit("missing_brand")))
-    tagged = s.withColumn("reason", reason)
-    valid = tagged.filter(F.col("reason").isNull()).withColumns({"channel": key, "brand": brand}).drop("reason")
-    return valid, tagged.filter(F.col("reason").isNotNull())
+    return s.withColumns({"channel": F.when(reason.isNull(), key).otherwise(F.col("channel")),
+                          "brand": F.when(reason.isNull(), brand).otherwise(F.col("brand")), "reason": reason})
 
 
 def competitor_brand_weekly(signals: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -22,18 +22,21 @@ def survey_responses(survey: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG) ->
     preferred_channel becomes its key, price_sensitivity High/Medium/Low, age_group one of
     the declared groups (else null), preferred_flavor trimmed and lower-cased.
     """
-    r = distinct_by_key(survey.select(*SURVEY_COLUMNS), "response_id")
+    return distinct_by_key(survey.select(*SURVEY_COLUMNS), "response_id").withColumns(_normalised(cfg))
+
+
+def _normalised(cfg: ChannelConfig) -> dict:
     age = strip_space("age_group")
-    return r.withColumns({
+    return {
         "preferred_channel": channel_key("preferred_channel", cfg.survey_spellings),
         "price_sensitivity": canonical_text("price_sensitivity", cfg.price_sensitivity),
         "age_group": F.when(age.isin(list(cfg.age_groups)), age),
         "preferred_flavor": clean_text("preferred_flavor"),
-    })
+    }
 
 
-def consumer_survey_ingest(survey: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG) -> tuple:
-    """Split survey answers into (valid, quarantine).
+def consumer_survey_ingest(survey: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Survey answers with the reason why one cannot be used, null for valid ones.
 
     Valid answers have city_id and customer_id and carry normalised categories; the
     quarantine keeps the stored row with reason missing_city or missing_customer.
@@ -41,10 +44,8 @@ def consumer_survey_ingest(survey: DataFrame, cfg: ChannelConfig = DEFAULT_CONFI
     raw = distinct_by_key(survey.select(*SURVEY_COLUMNS), "response_id")
     reason = (F.when(F.col("city_id").isNull(), F.lit("missing_city"))
               .when(F.col("customer_id").isNull(), F.lit("missing_customer")))
-    tagged = raw.withColumn("reason", reason)
-    valid = survey_responses(tagged.filter(F.col("reason").isNull()).drop("reason"), cfg)
-    quarantine = tagged.filter(F.col("reason").isNotNull())
-    return valid, quarantine
+    clean = {name: F.when(reason.isNull(), value).otherwise(F.col(name)) for name, value in _normalised(cfg).items()}
+    return raw.withColumns({**clean, "reason": reason})
 
 
 PROFILE_INPUTS = ("city_id", "customer_id", "preferred_channel", "purchase_frequency", "price_sensitivity",

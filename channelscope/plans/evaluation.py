@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from channelscope.operators.dedup import distinct_by_key
 from channelscope.plans.runs import latest_two_versions
+from channelscope.session import cut_lineage
 
 VERSION = ["model_name", "model_version"]
 
@@ -47,6 +48,11 @@ def pair_counts(rows: DataFrame, group: Sequence[str], actual: str, predicted: s
         F.count(F.lit(1)).alias("n"))
 
 
+def version_pairs(predictions: DataFrame) -> DataFrame:
+    """Label pair counts per version, written once, so a report that needs them several times reads the predictions once."""
+    return cut_lineage(pair_counts(counted_predictions(predictions), VERSION, "actual_channel", "predicted_channel"))
+
+
 def class_counts(pairs: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per (group, class): support, predicted count and true positives, over the union of
     actual and predicted classes."""
@@ -97,8 +103,7 @@ def classification_report(pairs: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def classification_report_by_version(predictions: DataFrame) -> DataFrame:
-    pairs = pair_counts(counted_predictions(predictions), VERSION, "actual_channel", "predicted_channel")
-    return classification_report(pairs, VERSION)
+    return classification_report(version_pairs(predictions), VERSION)
 
 
 def confusion_matrix(pairs: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -114,8 +119,7 @@ def confusion_matrix(pairs: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def confusion_matrix_by_version(predictions: DataFrame) -> DataFrame:
-    pairs = pair_counts(counted_predictions(predictions), VERSION, "actual_channel", "predicted_channel")
-    return confusion_matrix(pairs, VERSION).select(
+    return confusion_matrix(version_pairs(predictions), VERSION).select(
         *VERSION, F.col("actual").alias("actual_channel"), F.col("predicted").alias("predicted_channel"), "n")
 
 
@@ -139,8 +143,7 @@ def metrics_table(pairs: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def version_metrics_table(predictions: DataFrame) -> DataFrame:
-    pairs = pair_counts(counted_predictions(predictions), VERSION, "actual_channel", "predicted_channel")
-    return metrics_table(pairs, VERSION)
+    return metrics_table(version_pairs(predictions), VERSION)
 
 
 def weekly_accuracy_by_version(predictions: DataFrame) -> DataFrame:
@@ -214,7 +217,7 @@ def prediction_drift(predictions: DataFrame, threshold: float = 0.2, floor: floa
     ))
     long = u.select("model_name", "week_start", kinds.alias("_k")).select("model_name", "week_start", "_k.*")
     long = long.filter(F.col("label").isNotNull() & F.col("week_start").isNotNull())
-    counts = long.groupBy("model_name", "kind", "week_start", "label").agg(F.count(F.lit(1)).alias("n"))
+    counts = cut_lineage(long.groupBy("model_name", "kind", "week_start", "label").agg(F.count(F.lit(1)).alias("n")))
     group = ["model_name", "kind"]
     totals = counts.groupBy(*group, "week_start").agg(F.sum("n").alias("rows"))
     totals = totals.withColumn("previous_week", F.lag("week_start").over(Window.partitionBy(*group).orderBy("week_start")))

@@ -109,11 +109,11 @@ def holdout_confusion(test_predictions: DataFrame) -> DataFrame:
 
 
 def save_model(model: PipelineModel, path: str, schema: T.StructType | None = None) -> None:
-    """Save the pipeline (label mapping included) and its input schema below path."""
+    """Save the pipeline (label mapping included) and its input schema below path, which must not hold a model yet."""
     spark = SparkSession.getActiveSession()
-    model.write().overwrite().save(f"{path}/pipeline")
+    model.save(f"{path}/pipeline")
     schema_json = (schema or feature_schema()).json()
-    spark.createDataFrame([(schema_json,)], "input_schema string").coalesce(1).write.mode("overwrite").json(f"{path}/input_schema")
+    spark.createDataFrame([(schema_json,)], "input_schema string").coalesce(1).write.json(f"{path}/input_schema")
 
 
 class ChannelModel:

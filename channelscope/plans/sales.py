@@ -200,8 +200,8 @@ def approx_sale_value_quantiles(retail: DataFrame, accuracy: int = 10000, cfg: C
     return q.select("channel", *[F.col("_q")[i].alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
 
 
-def retail_sales_ingest(retail: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG) -> tuple:
-    """Split the current sales lines into (valid, quarantine).
+def retail_sales_ingest(retail: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The current sales lines with the reason why a line cannot be used, null for valid ones.
 
     Each sale_id is judged on its newest arrival.  The first failing check gives the
     reason: missing_date, missing_city, missing_amount (sales or units null),
@@ -214,6 +214,4 @@ def retail_sales_ingest(retail: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG)
               .when(F.col("city_id").isNull(), F.lit("missing_city"))
               .when(F.col("sales").isNull() | F.col("units_sold").isNull(), F.lit("missing_amount"))
               .when(key.isNull(), F.lit("unknown_channel")))
-    tagged = cur.withColumn("reason", reason)
-    valid = tagged.filter(F.col("reason").isNull()).withColumn("channel", key).drop("reason")
-    return valid.select(*SALE_COLUMNS), tagged.filter(F.col("reason").isNotNull())
+    return cur.withColumns({"channel": F.when(reason.isNull(), key).otherwise(F.col("channel")), "reason": reason})

@@ -44,6 +44,18 @@ def weekly_rows(weekly: DataFrame, brackets: DataFrame, profile: DataFrame, affi
     return left_join(rows, pair_impacts, ["week_start"])
 
 
+def demographic_sql(mm: MinMaxFit, cfg: ChannelConfig) -> str:
+    """SQL of the weighted sum of a weekly row's scaled demographic columns."""
+    return weighted_sum_sql([(mm.scaled_sql(c), w) for c, w in cfg.demographic_weights.items()])
+
+
+def market_sql(mm: MinMaxFit, channel: str, cfg: ChannelConfig) -> str:
+    """SQL of a channel's market score: its affinity and the mean of its scaled pair impacts."""
+    scaled_pairs = [mm.scaled_sql(pair_column(channel, b)) for b in cfg.brand_pairs.get(channel, ())]
+    impact = row_mean_sql(scaled_pairs) if scaled_pairs else "CAST(NULL AS DOUBLE)"
+    return weighted_sum_sql([(sql_name(f"affinity_{channel}"), cfg.market_affinity_weight), (impact, cfg.market_impact_weight)])
+
+
 def score_rows(rows: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Add demographic_score, market_<ch>, <ch>_sales_scaled, combined_<ch> and optimal_channel.
 
@@ -55,12 +67,9 @@ def score_rows(rows: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG) -> DataFram
     mm = MinMaxFit(rows, fitted)
     # Each score is one SQL expression, so a plan with dozens of scaled terms costs one
     # JVM call per output column to build.
-    step = {"demographic_score": weighted_sum_sql([(mm.scaled_sql(c), w) for c, w in cfg.demographic_weights.items()])}
+    step = {"demographic_score": demographic_sql(mm, cfg)}
     for c in cfg.channels:
-        scaled_pairs = [mm.scaled_sql(pair_column(c, b)) for b in cfg.brand_pairs.get(c, ())]
-        impact = row_mean_sql(scaled_pairs) if scaled_pairs else "CAST(NULL AS DOUBLE)"
-        step[f"market_{c}"] = weighted_sum_sql([(sql_name(f"affinity_{c}"), cfg.market_affinity_weight),
-                                                (impact, cfg.market_impact_weight)])
+        step[f"market_{c}"] = market_sql(mm, c, cfg)
         step[f"{c}_sales_scaled"] = mm.scaled_sql(f"{c}_sales")
     scored = mm.attach(rows).withColumns({k: F.expr(v) for k, v in step.items()}).drop(mm.name)
     combined = {
@@ -74,12 +83,19 @@ def score_rows(rows: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG) -> DataFram
     return scored.withColumn("optimal_channel", label)
 
 
-def demographic_score(scored: DataFrame) -> DataFrame:
-    return scored.select("week_start", "city_id", "demographic_score")
+def demographic_score(weekly: DataFrame, brackets: DataFrame, profile: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Demographic score per weekly city row, scaled over those rows."""
+    rows = left_join(weekly.select("week_start", "city_id"), brackets.select("city_id", *BRACKET_FLAGS), ["city_id"])
+    rows = left_join(rows, profile, ["city_id"])
+    mm = MinMaxFit(rows, list(cfg.demographic_weights))
+    return mm.attach(rows).select("week_start", "city_id", F.expr(demographic_sql(mm, cfg)).alias("demographic_score"))
 
 
-def channel_market_scores(scored: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG) -> DataFrame:
-    return scored.select("week_start", "city_id", *[f"market_{c}" for c in cfg.channels])
+def channel_market_scores(weekly: DataFrame, affinity: DataFrame, pair_impacts: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Market score per weekly city row and channel; pair impacts are scaled over those rows."""
+    rows = left_join(left_join(weekly.select("week_start", "city_id"), affinity, ["city_id"]), pair_impacts, ["week_start"])
+    mm = MinMaxFit(rows, [pair_column(ch, b) for ch, b in cfg.pairs()])
+    return mm.attach(rows).select("week_start", "city_id", *[F.expr(market_sql(mm, c, cfg)).alias(f"market_{c}") for c in cfg.channels])
 
 
 def optimal_channel_label(scored: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -1,0 +1,27 @@
+"""Outputs that later runs replace without deleting anything.
+
+A target folder holds one folder per write and a list of finished writes (`_versions`).  Readers
+take the newest finished one, so they never see two copies or half a write.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def write_version(df: DataFrame, target: str, write: Callable[[DataFrame, str], None]) -> str:
+    """Let write(df, folder) fill a new folder below target and make it the current one; return it."""
+    name = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    write(df, f"{target}/{name}")
+    df.sparkSession.createDataFrame([(name,)], "version string").coalesce(1).write.mode("append").json(f"{target}/_versions")
+    return f"{target}/{name}"
+
+
+def current_version(spark: SparkSession, target: str) -> str:
+    """The folder of the newest finished write below target."""
+    return f"{target}/{spark.read.schema('version string').json(f'{target}/_versions').agg(F.max('version')).first()[0]}"

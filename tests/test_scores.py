@@ -1,9 +1,12 @@
 """The scoring chain against plain Python on made-up rows: affinity, impact, demographic, market, combined, label."""
 
 import datetime as dt
+import os
 
 import pytest
 
+from channelscope import jobs
+from channelscope.config import DEFAULT_CONFIG
 from channelscope.plans.competitors import competitor_sentiment_impact, weekly_pair_impacts
 from channelscope.plans.scores import channel_affinity, score_rows
 
@@ -91,3 +94,18 @@ def test_sentiment_impact_counts_copies_once(spark):
     weeks = {r.week_start: r for r in weekly_pair_impacts(impact).collect()}
     assert weeks[week].impact_horeca_nectarra == pytest.approx(0.5) and weeks[week].impact_horeca_brightgrove == 0
     assert weeks[later].impact_horeca_brightgrove == pytest.approx(2.0)
+
+
+def test_single_scores_equal_the_full_chain_and_read_only_their_sources(spark, sf_dir, scratch):
+    def close(job, columns, *left_out):
+        root = f"{scratch}/{job.__name__}"
+        os.mkdir(root)
+        for name in {"retail_sales", "cities", "consumer_survey", "competitor_signals"} - set(left_out):
+            os.symlink(f"{sf_dir}/{name}.parquet", f"{root}/{name}.parquet")
+        got, want = ({(r.week_start, r.city_id): r for r in df.select("week_start", "city_id", *columns).collect()} for df in (job(spark, root), whole))
+        assert got.keys() == want.keys()
+        assert all(got[k][c] == pytest.approx(want[k][c]) for k in want for c in columns)
+
+    whole = jobs.scored_weeks_job(spark, sf_dir, checkpoint=True)
+    close(jobs.demographic_score_job, ["demographic_score"], "competitor_signals")
+    close(jobs.channel_market_scores_job, [f"market_{c}" for c in DEFAULT_CONFIG.channels], "cities")
