@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from channelscope.llm.batches import document_key, text_slices
 from channelscope.llm.components import connected_components
-from channelscope.llm.words import mix, shingle_hashes, words_of
+from channelscope.llm.words import mix, run_starts, shingle_hashes, words_of
 from channelscope.session import fresh_folder
 
 BANDS, ROWS = 16, 4
+SLOT_BITS = 20
 
 
 def weighted_sets(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,6 +107,63 @@ def _verified(pairs: DataFrame, threshold: float, shingle: int) -> DataFrame:
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def _occurrences(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and hash of every shingle; the second, third and later ones of a text hash differently.
+
+    So the weighted Jaccard similarity of two texts is the plain one of these sets.
+    """
+    owner, hashes, counts = weighted_sets(*shingle_hashes(words_of(texts), shingle))
+    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return np.repeat(owner, counts), mix(np.repeat(hashes, counts) + mix(nth.astype(np.uint64)))
+
+
+def _rare_shingle_pairs(texts: DataFrame, folder: str, threshold: float, shingle: int) -> DataFrame:
+    """All pairs (a, b) of texts (key, text, failed, component) that may reach threshold.
+
+    Pairs within one component, and those where neither text has failed set, are left out.
+
+    Shingles are ordered from rare to common.  Texts x and y, y no longer than x, that overlap by
+    threshold share a shingle among the first (1 - t) |x| + 1 of x and the first
+    (1 - 2t / (1 + t)) |y| + 1 of y.  What a family of texts has in common stands behind these if the
+    family is less alike than threshold, so only texts that share something of their own meet.
+    From the first one they share, both also have enough shingles left for the overlap of their sizes.
+    Any order gives the same result; this one counts shingles in 2 ** SLOT_BITS slots.
+    """
+    spark = texts.sparkSession
+
+    def count(batches):
+        for part in text_slices(batches):
+            slots = np.sort(_occurrences(part.column("text"), shingle)[1] >> np.uint64(64 - SLOT_BITS))
+            first = run_starts(slots)
+            yield pa.RecordBatch.from_arrays([pa.array(slots[first].astype(np.int64)), pa.array(np.diff(first, append=len(slots)))], ["slot", "n"])
+
+    counted = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    common = np.zeros(1 << SLOT_BITS, np.int64)
+    common[counted["slot"].to_numpy(np.int64)] = counted["n"].to_numpy(np.int64)
+    shared = spark.sparkContext.broadcast(common)
+
+    def rare(batches):
+        for part in text_slices(batches):
+            owner, hashes = _occurrences(part.column("text"), shingle)
+            seen = shared.value[hashes >> np.uint64(64 - SLOT_BITS)]
+            order = np.lexsort((hashes, seen, owner))
+            hashes, seen = hashes[order], seen[order]
+            size = np.bincount(owner, minlength=part.num_rows)
+            place, whole = np.arange(len(owner)) - (np.cumsum(size) - size)[owner], size[owner]
+            long, short = (whole - np.ceil(whole * t - 1e-9) for t in (threshold, 2 * threshold / (1 + threshold)))
+            keep = np.flatnonzero((place <= long) & (seen > 1))  # what stands in one text only leads to no other
+            rows = part.select(["key", "failed", "component"]).take(pa.array(owner[keep]))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(hashes[keep].view(np.int64)), pa.array(whole[keep]), pa.array((whole - place)[keep]), pa.array((place <= short)[keep])],
+                                             ["key", "failed", "component", "value", "size", "rest", "early"])
+
+    texts.select("key", "failed", "component", "text").mapInArrow(rare, "key long, failed boolean, component long, value long, size long, rest long, early boolean").write.parquet(f"{folder}/rare")
+    x = spark.read.parquet(f"{folder}/rare")
+    y = x.filter("early").select("value", *[F.col(c).alias(f"{c}_y") for c in ("key", "failed", "component", "size", "rest")])
+    return (x.join(y, "value").filter(f"component != component_y and (failed or failed_y) and size_y <= size and size_y >= {threshold}D * size - 1e-6"
+                                        f" and least(rest, rest_y) >= {threshold / (1 + threshold)}D * (size + size_y) - 1e-6")
+            .select(F.greatest("key", "key_y").alias("a"), F.least("key", "key_y").alias("b")).distinct())
+
+
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, shingle: int = 5) -> DataFrame:
     """key, group_id, n_links and kept for every document of docs (doc_id, text).
 
@@ -116,9 +174,9 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, shingle: int
 
     Copies are joined first, and only the first one is compared further.  Signatures are cut into
     bands.  Within a band bucket each text is compared with a leader, not with all others, so a
-    bucket of thousands gives thousands of pairs and not millions.  Odd and even bands rank leaders
-    differently, which leaves two similar texts many chances to meet in a bucket led by one of them
-    or by a text like both.  A text without words links with nothing.  Rows that repeat a doc_id
+    bucket of thousands gives thousands of pairs and not millions.  A text unlike its leader may still be
+    like others of the bucket, as in a large family that shares a template.  So the texts of such
+    buckets are also compared with all those outside their group that share enough of their rare shingles.  A text without words links with nothing.  Rows that repeat a doc_id
     count as one document.  Every table that is joined to a possibly hot key is written first, so both
     sides come straight from a shuffle and adaptive execution can split that key over many tasks.
     """
@@ -138,14 +196,29 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, shingle: int
     entries = single.select("key", F.posexplode("bands").alias("band", "value"))
     rank = F.struct(F.xxhash64("key", F.col("band") % 2).alias("rank"), "key")
     leaders = written(entries.groupBy("band", "value").agg(F.min(rank).alias("leader"), F.count("*").alias("n")).filter("n > 1")
-                      .select("band", "value", F.col("leader.key").alias("leader")), "leaders")
-    pairs = written(entries.join(leaders, ["band", "value"]).filter("key != leader")
-                    .select(F.greatest("key", "leader").alias("a"), F.least("key", "leader").alias("b")).distinct(), "pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = written(keyed.join(needed, "key", "left_semi").dropDuplicates(["key"]), "texts")
-    both = (pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b"))
-    links = written(copies.union(_verified(both, threshold, shingle)).distinct(), "links")
+                      .select("band", "value", "n", F.col("leader.key").alias("leader")), "leaders")
+    led = written(entries.join(leaders, ["band", "value"]).filter("key != leader")
+                  .select("band", "value", "key", "n", F.greatest("key", "leader").alias("a"), F.least("key", "leader").alias("b")), "led")
+    pairs = written(led.select("a", "b").distinct(), "pairs")
+
+    def compared(pairs: DataFrame, name: str) -> DataFrame:
+        needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+        texts = written(keyed.join(needed, "key", "left_semi").dropDuplicates(["key"]), f"{name}-texts")
+        both = (pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
+                .join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b"))
+        return written(_verified(both, threshold, shingle), name)
+
+    alike = compared(pairs, "alike")
+    failed = written(led.filter("n > 2").join(alike, ["a", "b"], "left_anti").select("band", "value", "key"), "failed")
+    unsettled = written(failed.select("band", "value").distinct(), "unsettled")
+    known = written(copies.union(alike).distinct(), "known")
+    joined = connected_components(known).withColumnRenamed("node", "key")
+    members = (led.join(unsettled, ["band", "value"], "left_semi").select("key").distinct()
+               .join(failed.select("key", F.lit(True).alias("failed")).distinct(), "key", "left").withColumn("failed", F.coalesce("failed", F.lit(False)))
+               .join(joined, "key", "left").withColumn("component", F.coalesce("component", "key")))
+    again = written(keyed.join(members, "key").dropDuplicates(["key"]), "again")
+    further = written(_rare_shingle_pairs(again, folder, threshold, shingle).join(pairs, ["a", "b"], "left_anti"), "further")
+    links = written(known.union(compared(further, "further-alike")).distinct(), "links")
     groups = connected_components(links)
     degree = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("n_links"))
     return (sketches.select("key").distinct().join(groups.withColumnRenamed("node", "key"), "key", "left").join(degree, "key", "left")

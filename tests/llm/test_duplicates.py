@@ -41,6 +41,18 @@ def test_near_duplicate_texts(spark):
     assert got[203].group_id == 202 and not got[203].kept
 
 
+def test_near_copies_within_a_large_template_family(spark):
+    rng = random.Random(8)
+    template, rows = prose(rng, 261).split(), []
+    for k in range(600):  # all alike at about 0.77; 60 pairs also share half of their own words
+        own = prose(rng, 39).split()
+        if k % 2 and k < 120:
+            own[:20] = rows[-1][1].split()[261:281]
+        rows.append((k, " ".join(template + own)))
+    got = {r.key: r for r in near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[k].group_id for k in range(600)] == [k - k % 2 if k < 120 else k for k in range(600)]
+
+
 def test_repeated_passages_stay_once(spark):
     rng = random.Random(4)
     passage, own = prose(rng, 63), [prose(rng, 45) + "." for _ in range(5)]
