@@ -15,14 +15,21 @@ LINKS, STEP, GROUP = 12, 16, 512
 
 
 def neighbours(points: np.ndarray) -> np.ndarray:
-    """Each point's LINKS nearest others and up to as many points that chose it; -1 fills the rest."""
+    """Each point's LINKS nearest others and up to as many points that chose it; -1 fills the rest.
+
+    Points that are equally near in single precision are chosen at random.  Otherwise all points of a
+    tight group would name the same few, and a walk could not reach the rest.
+    """
     n, links = len(points), min(LINKS, len(points) - 1)
     out = np.full((n, 2 * LINKS), -1, np.int32)
     if not links:
         return out
     near, close = np.zeros((n, links), np.int32), np.zeros((n, links), np.float32)
+    draw = np.random.default_rng(n)
+    chance = np.lib.stride_tricks.sliding_window_view(draw.random(2 * n, np.float32) * np.float32(2e-6), n)
     for at in range(0, n, GROUP):
         likeness = points[at:at + GROUP] @ points.T
+        likeness += chance[draw.integers(0, n, len(likeness))]
         likeness[np.arange(len(likeness)), np.arange(at, at + len(likeness))] = -np.inf
         near[at:at + GROUP] = np.argpartition(-likeness, links - 1, axis=1)[:, :links]
         close[at:at + GROUP] = np.take_along_axis(likeness, near[at:at + GROUP], 1)
@@ -105,27 +112,43 @@ def audited_beam(graph: SmallWorld, threshold: float, recall: float, samples: in
     beam = 16
     while beam < len(points):
         found, like = graph.search(queries, beam)
-        hit = (found == chosen[:, None]).any(1) | (like[:, -1] >= threshold - 1e-3)  # a beam full of links is widened later
+        hit = (found == chosen[:, None]).any(1) | (like[:, -1] >= threshold - 1e-3)  # a beam full of links leads to a full comparison
         if hit.mean() >= recall:
             return beam
         beam *= 2
     return len(points)
 
 
-def _links(graph: SmallWorld, queries: np.ndarray, threshold: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of query row and point that may be similar enough; beams that hold nothing else are doubled."""
-    found, todo = [(np.zeros(0, np.int64),) * 2], np.arange(len(queries))
-    while len(todo):
-        wider = []
-        for at in range(0, len(todo), GROUP):
-            rows = todo[at:at + GROUP]
-            ids, like = graph.search(queries[rows], min(beam, len(graph.points)))
-            full = (like[:, -1] >= threshold - 1e-4) & (beam < len(graph.points))
-            wider.append(rows[full])
-            row, col = np.nonzero((like >= threshold - 1e-4) & (ids >= 0) & ~full[:, None])
-            found.append((rows[row], ids[row, col]))
-        todo, beam = np.concatenate(wider), beam * 2
-    return tuple(np.concatenate(x) for x in zip(*found))
+def _links(graph: SmallWorld, points: np.ndarray, queries: np.ndarray, threshold: float, beam: int):
+    """Yields pairs of query row and point with a cosine of threshold or more, a group of queries at a time.
+
+    A beam that holds nothing else may have missed links; such queries are compared with all points.
+    """
+    for at in range(0, len(queries), GROUP):
+        asked = queries[at:at + GROUP]
+        ids, like = graph.search(asked.astype(np.float32), min(beam, len(points)))
+        full = like[:, -1] >= threshold - 1e-4
+        row, col = np.nonzero((like >= threshold - 1e-4) & (ids >= 0) & ~full[:, None])
+        found = ids[row, col]
+        good = np.einsum("nd,nd->n", asked[row], points[found]) >= threshold
+        yield at + row[good], found[good]
+        crowded = np.flatnonzero(full)
+        for k in range(0, len(crowded), 64):
+            row, found = np.nonzero(asked[crowded[k:k + 64]] @ points.T >= threshold)
+            yield at + crowded[k + row], found
+
+
+def _local_groups(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The linked ids, and for each the smallest id that the links reach."""
+    nodes, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+    i, j = place[:len(a)], place[len(a):]
+    root, before = np.arange(len(nodes)), None
+    while before is None or (root != before).any():
+        before = root.copy()
+        np.minimum.at(root, i, before[j])
+        np.minimum.at(root, j, before[i])
+        root = root[root]
+    return nodes, nodes[root]
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, vec_id: str = "vec_id", embedding: str = "embedding",
@@ -134,47 +157,50 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, vec_id:
 
     Vectors link if their cosine, in double precision, is threshold or more.  Every shard of about
     shard_rows vectors gets a graph, and every vector is searched in every shard.  A shard's beam is
-    doubled until an audit against planted neighbours reaches `recall`, and further for queries
-    whose beam holds only links.  Each search returns a count per query and one edge per linked
+    doubled until an audit against planted neighbours reaches `recall`; queries whose beam holds only
+    links are compared with the whole shard.  Equal vectors are searched once and counted as often as
+    they occur.  Each search returns a count per query and one edge per linked
     vector to the smallest of its local group, never all pairs.  Null, zero and non-finite vectors
     link with nothing; ids that repeat count once, with their largest vector.
     """
     spark, folder = vectors.sparkSession, fresh_folder(vectors.sparkSession, "vector-links")
-    rows = one_per_id(vectors, vec_id, embedding).filter("exists(vector, x -> x != 0)")
-    rows.write.parquet(f"{folder}/vectors")
+    one_per_id(vectors, vec_id, embedding).filter("exists(vector, x -> x != 0)").write.parquet(f"{folder}/vectors")
     rows = spark.read.parquet(f"{folder}/vectors")
+    members = rows.select("id", F.xxhash64("vector").alias("one"), F.hash("vector").alias("two"))
+    members.groupBy("one", "two").agg(F.min("id").alias("id"), F.count("*").alias("copies")).write.parquet(f"{folder}/copies")
+    copies = spark.read.parquet(f"{folder}/copies")
+    rows.join(copies.select("id", "copies"), "id").write.parquet(f"{folder}/points")
+    points = spark.read.parquet(f"{folder}/points")
 
     def unit(x: np.ndarray) -> np.ndarray:
         x = x / np.abs(x).max(1, keepdims=True)
         return x / np.linalg.norm(x, axis=1, keepdims=True)
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        nothing = pa.table([pa.array([], pa.int64())] * 3, ["a", "b", "n"])
         if not left.num_rows or not right.num_rows:
-            return nothing
+            return pa.table([pa.array([], pa.int64())] * 3, ["a", "b", "n"])
         (ids, points), (query_ids, asked) = matrix(left), matrix(right)
+        times = left.sort_by("id")["copies"].to_numpy()
         points, asked = unit(points), unit(asked)
         graph = SmallWorld(points.astype(np.float32))
-        row, at = _links(graph, asked.astype(np.float32), threshold, audited_beam(graph, threshold, recall))
-        exact = np.concatenate([np.einsum("nd,nd->n", asked[row[k:k + 65536]], points[at[k:k + 65536]]) for k in range(0, len(row), 65536)] or [np.zeros(0)])
-        good = (exact >= threshold) & (query_ids[row] != ids[at])
-        a, b = query_ids[row[good]], ids[at[good]]
-        if not len(a):
-            return nothing
-        nodes, place = np.unique(np.concatenate([a, b]), return_inverse=True)
-        i, j = place[:len(a)], place[len(a):]
-        root, before = np.arange(len(nodes)), None
-        while before is None or (root != before).any():
-            before = root.copy()
-            np.minimum.at(root, i, before[j])
-            np.minimum.at(root, j, before[i])
-            root = root[root]
-        return pa.table([pa.array(nodes), pa.array(nodes[root]), pa.array(np.bincount(i, minlength=len(nodes)))], ["a", "b", "n"])
-
-    search_blocks(rows, rows, query_rows, shard_rows, search, "a long, b long, n long").write.parquet(f"{folder}/links")
+        count, edges = np.zeros(len(asked), np.int64), [(np.zeros(0, np.int64),) * 2]
+        for row, at in _links(graph, points, asked, threshold, audited_beam(graph, threshold, recall)):
+            other = query_ids[row] != ids[at]
+            row, at = row[other], at[other]
+            np.add.at(count, row, times[at])
+            edges.append(_local_groups(query_ids[row], ids[at]))
+        nodes, roots = _local_groups(*(np.concatenate(x) for x in zip(*edges)))
+        place = np.minimum(np.searchsorted(query_ids, nodes), len(query_ids) - 1)
+        return pa.table([pa.array(nodes), pa.array(roots), pa.array(np.where(query_ids[place] == nodes, count[place], 0))], ["a", "b", "n"])
+
+    search_blocks(points, points, query_rows, shard_rows, search, "a long, b long, n long").write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
-    counts = links.groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n_links"))
-    groups = connected_components(links.select("a", "b")).withColumnRenamed("node", "vec_id")
-    return (vectors.select(F.col(vec_id).cast("long").alias("vec_id")).distinct().join(counts, "vec_id", "left").join(groups, "vec_id", "left")
+    counts = links.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
+    groups = connected_components(links.select("a", "b")).withColumnRenamed("node", "id")
+    (copies.join(counts, "id", "left").join(groups, "id", "left")
+     .select("one", "two", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component"))
+     .write.parquet(f"{folder}/counted"))
+    linked = members.join(spark.read.parquet(f"{folder}/counted"), ["one", "two"]).select(F.col("id").alias("vec_id"), "n_links", "component")
+    return (vectors.select(F.col(vec_id).cast("long").alias("vec_id")).distinct().join(linked, "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))

@@ -31,7 +31,7 @@ def search_blocks(queries: DataFrame, vectors: DataFrame, query_rows: int, vecto
                   search: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
     """search(vectors, queries) for every pair of a vector block and a query block of the same dimension.
 
-    Both inputs have id and vector.  Blocks are dealt by a hash of the id and hold about the given
+    Both inputs have id and vector; other columns come along.  Blocks are dealt by a hash of the id and hold about the given
     number of rows, so no task grows with the tables; only the number of pairs does.
     """
     def blocks(rows: DataFrame, size: int) -> int:
@@ -39,7 +39,7 @@ def search_blocks(queries: DataFrame, vectors: DataFrame, query_rows: int, vecto
 
     def dealt(rows: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
         block: Column = F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
-        return rows.select("id", "vector", F.size("vector").alias("dim"), block.alias(own), F.explode(F.sequence(F.lit(0), F.lit(m - 1))).alias(other))
+        return rows.select("*", F.size("vector").alias("dim"), block.alias(own), F.explode(F.sequence(F.lit(0), F.lit(m - 1))).alias(other))
 
     q, v = blocks(queries, query_rows), blocks(vectors, vector_rows)
     keys = ["dim", "vector_block", "query_block"]

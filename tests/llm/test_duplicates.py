@@ -95,6 +95,18 @@ def test_near_duplicate_vectors(spark):
     assert {got[i].component_id for i in range(100, 180)} == {100}
 
 
+def test_thousands_of_equal_and_nearly_equal_vectors(spark):
+    rng = np.random.default_rng(9)
+    v = rng.normal(size=(7000, 16))
+    v[:3000], v[3000:6000] = v[0], v[3000] * rng.uniform(1, 9, (3000, 1))  # copies, and the same direction at other lengths
+    v[6000:6010] = v[0] + 0.01 * rng.normal(size=(10, 16))
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in near_duplicate_vectors(table).collect()}
+    assert all(got[i].n_links == 3009 and got[i].component_id == 0 for i in [*range(3000), *range(6000, 6010)])
+    assert sum(got[i].n_links for i in range(3000, 6000)) >= 0.98 * 3000 * 2999
+    assert {got[i].component_id for i in range(3000, 6000)} == {3000}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(60)] + [(100, k) for k in range(101, 400)] + [(500, 500)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
