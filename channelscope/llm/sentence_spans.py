@@ -1,4 +1,4 @@
-"""Removal of passages that repeat across documents, by hashes of sentence runs."""
+"""Removal of passages that repeat across documents, by hashes of runs of sentences and of shorter units."""
 
 from __future__ import annotations
 
@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelscope.llm.batches import document_key, text_slices
-from channelscope.llm.words import BASE, BASE_INVERSE, SPACE_BYTES, mix, powers, split_words, text_bytes
+from channelscope.llm.words import BASE, BASE_INVERSE, SPACE_BYTES, Words, mix, powers, split_words, text_bytes
 from channelscope.session import fresh_folder
 
 NEWLINE, STOPS = 10, np.frombuffer(b".!?", np.uint8)
+WINDOW = 8
 
 
-def sentences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Sentence starts as word numbers and as byte positions, sentence offsets per text, and word hashes.
+def sentences(texts: pa.Array) -> tuple[np.ndarray, Words]:
+    """The numbers of the words that begin a sentence, and all words.
 
     A sentence ends at a word that closes with a stop, or at a line break.
     """
@@ -23,7 +24,7 @@ def sentences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     words = split_words(data, offsets, ~SPACE_BYTES)
     n = len(words.starts)
     if not n:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64), words.hashes
+        return np.zeros(0, np.int64), words
     inside = ~SPACE_BYTES[data]
     last_byte = np.maximum.accumulate(np.where(inside, np.arange(len(data)), 0))
     begins = np.zeros(n, bool)
@@ -31,15 +32,31 @@ def sentences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     lines = np.cumsum(data == NEWLINE)[words.starts]
     begins[1:] |= lines[1:] != lines[:-1]
     begins[words.offsets[:-1][np.diff(words.offsets) > 0]] = True
-    first = np.flatnonzero(begins)
-    return first, words.starts[first], np.searchsorted(first, words.offsets), words.hashes
+    return np.flatnonzero(begins), words
 
 
-def sentence_runs(first: np.ndarray, offsets: np.ndarray, hashes: np.ndarray, run: int, min_words: int):
-    """Every shortest run of `run` or more sentences with min_words or more, from each start and to each end.
+def units(first: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Word numbers that divide sentences into units of at most WINDOW words.
 
-    Gives the text number, the run's first and last sentence within the text, and its hash.
+    Every WINDOW consecutive words hold a division: the start of a sentence, or else the word with the
+    smallest hash.  So a passage is divided alike wherever it stands, but for a few words at its ends.
     """
+    rank = mix(hashes) | np.uint64(1)
+    rank[first] = 0
+    begins = np.zeros(len(hashes), bool)
+    begins[first] = True
+    if len(hashes) >= WINDOW:
+        begins[np.lib.stride_tricks.sliding_window_view(rank, WINDOW).argmin(1) + np.arange(len(hashes) - WINDOW + 1)] = True
+    return np.flatnonzero(begins)
+
+
+def word_runs(first: np.ndarray, words: Words, run: int, min_words: int):
+    """Every shortest run of `run` or more parts with min_words or more, from each start and to each end.
+
+    Parts begin at the words `first`.  Gives the text number, the run's first word within the text
+    and the one after its last, and its hash.
+    """
+    offsets, hashes = np.searchsorted(first, words.offsets), words.hashes
     count = np.diff(offsets)
     owner = np.repeat(np.arange(len(count)), count)
     low, high = np.repeat(offsets[:-1], count), np.repeat(offsets[1:], count)
@@ -53,16 +70,19 @@ def sentence_runs(first: np.ndarray, offsets: np.ndarray, hashes: np.ndarray, ru
     starts, ends = (both >> np.uint64(32)).astype(np.int64), (both & np.uint64(2 ** 32 - 1)).astype(np.int64)
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers(BASE, len(hashes)), dtype=np.uint64)])
     sums = (total[bounds[ends]] - total[bounds[starts]]) * powers(BASE_INVERSE, len(hashes) + 1)[bounds[starts]]
-    return owner[starts], starts - low[starts], ends - 1 - low[starts], mix(sums)
+    begin = bounds[low[starts]]
+    return owner[starts], bounds[starts] - begin, bounds[ends] - begin, mix(sums)
 
 
-def drop_repeated_spans(docs: DataFrame, run: int = 3, min_words: int = 15) -> DataFrame:
-    """docs with each sentence removed from text that a repeated run covers, but for the run's first place.
+def drop_repeated_spans(docs: DataFrame, run: int = 3, min_words: int = 15, passage: int = 25) -> DataFrame:
+    """docs with all words removed from text that a repeated run covers, but for the run's first place.
 
     A run is `run` consecutive sentences, longer where they hold fewer than min_words words, so that
-    short stock phrases stay.  White space inside a run does not matter.  The first place is the one
+    short stock phrases stay.  `passage` words or more also make a run if they begin and end at the
+    units of sentences.  So of every repeated passage of passage + 3 * WINDOW words, however few whole
+    sentences it holds, all but fewer than WINDOW words at each end go.  White space inside a run does not matter.  The first place is the one
     with the smallest doc_id, then the earliest.  All columns stay as they are but text; the new
-    column removed_sentences counts what went.  An emptied text becomes "", null stays null, and
+    column removed_sentences counts the sentences that lost words.  An emptied text becomes "", null stays null, and
     rows that repeat a doc_id count as one document.  Runs are reduced to one row per hash and
     written before they are joined back.  Both sides of that join then come straight from a shuffle,
     so adaptive execution can split a passage that a third of all documents share over many tasks.
@@ -72,8 +92,9 @@ def drop_repeated_spans(docs: DataFrame, run: int = 3, min_words: int = 15) -> D
 
     def hash_runs(batches):
         for part in text_slices(batches):
-            first, _, offsets, hashes = sentences(part.column("text"))
-            owner, start, end, value = sentence_runs(first, offsets, hashes, run, min_words)
+            first, words = sentences(part.column("text"))
+            both = word_runs(first, words, run, min_words), word_runs(units(first, words.hashes), words, 1, passage)
+            owner, start, end, value = (np.concatenate(x) for x in zip(*both))
             yield pa.RecordBatch.from_arrays(
                 [part.column("key").take(pa.array(owner)), pa.array(value.view(np.int64)), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))],
                 ["key", "value", "start", "end"])
@@ -90,17 +111,20 @@ def drop_repeated_spans(docs: DataFrame, run: int = 3, min_words: int = 15) -> D
     def cut(batches):
         for part in text_slices(batches):
             texts = part.column("text")
-            _, at, offsets, _ = sentences(texts)
+            first, words = sentences(texts)
             data, text_offsets = text_bytes(texts)
             kept, removed = texts.to_pylist(), np.zeros(part.num_rows, np.int32)
             for i, spans in enumerate(part.column("spans").to_pylist()):
                 if spans and kept[i] is not None:
-                    gone = np.zeros(offsets[i + 1] - offsets[i], bool)
+                    low, high = words.offsets[i:i + 2]
+                    gone = np.zeros(high - low, bool)
                     for s in spans:
-                        gone[s["start"]:s["end"] + 1] = True
-                    edges = np.append(at[offsets[i]:offsets[i + 1]], text_offsets[i + 1])
-                    kept[i] = b"".join(data[a:b].tobytes() for a, b, g in zip(edges[:-1], edges[1:], gone) if not g).decode().rstrip()
-                    removed[i] = gone.sum()
+                        gone[s["start"]:s["end"]] = True
+                    turns = np.append(0, np.flatnonzero(np.diff(gone)) + 1)
+                    edges = np.append(words.starts[low + turns], text_offsets[i + 1])
+                    kept[i] = b"".join(data[a:b].tobytes() for a, b, g in zip(edges[:-1], edges[1:], gone[turns]) if not g).decode().rstrip()
+                    begins = first[np.searchsorted(first, low):np.searchsorted(first, high)] - low
+                    removed[i] = np.logical_or.reduceat(gone, begins).sum()
             yield pa.RecordBatch.from_arrays([part.column("rest"), pa.array(kept, pa.string()), pa.array(removed)], ["rest", "text", "removed"])
 
     whole = docs.select(document_key().alias("key"), "text", F.struct(*rest).alias("rest")).join(covered, "key", "left").select("rest", "text", "spans")

@@ -65,6 +65,18 @@ def test_repeated_passages_stay_once(spark):
         assert own[k].rstrip(".") in out[k].text and own[k][::-1] in out[k].text
 
 
+def test_repeated_passages_without_whole_sentences(spark):
+    rng = random.Random(10)
+    words = [prose(rng, 200).replace(".", "").split() for _ in range(12)]
+    passages = [w[:50] for w in words[:4]]
+    rows = [(k, " ".join(words[4 + k % 4][k // 4 * 60:][:40] + passages[k % 4] + words[8 + k % 4][k // 4 * 60:][:40])) for k in range(12)]
+    out = {r.doc_id: r.text.split() for r in drop_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for k, text in rows:
+        text = text.split()
+        assert out[k][:40] == text[:40] and out[k][-40:] == text[-40:]
+        assert len(out[k]) == 130 if k < 4 else len(out[k]) <= 80 + 2 * 7
+
+
 def test_top_inner_products(spark):
     rng = np.random.default_rng(5)
     v = rng.integers(-20, 20, (300, 8))
