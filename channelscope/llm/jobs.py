@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelscope.llm.bag_minhash import near_duplicate_groups
+from channelscope.llm.filter_audit import audit_filters
 from channelscope.llm.language_id import fit_language_model, identify_languages
 from channelscope.llm.packing import pack_documents
 from channelscope.llm.pieces import encode_documents
+from channelscope.llm.secret_scan import FORMS, find_secrets
 from channelscope.llm.sentence_spans import drop_repeated_spans
 from channelscope.llm.small_world import near_duplicate_vectors
 from channelscope.llm.surrogates import replace_personal_data
@@ -101,3 +103,18 @@ def packing_job(spark: SparkSession, source_root: str) -> DataFrame:
     pieces = pack_documents(load_table(spark, source_root, "documents"), tokenizer_file("word_bpe_49k.json"))
     return pieces.select("doc_id", "start", F.expr("length(ids) div 4").alias("length"), F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def filter_audit_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """What each of five text filters removes from every source, in every order of the filters."""
+    return audit_filters(load_table(spark, source_root, "documents"), load_table(spark, source_root, "labels"))
+
+
+def secret_scan_job(spark: SparkSession, source_root: str) -> DataFrame:
+    """Secrets of every document: how many of each known form, a digest of their places, and the places of all."""
+    found = find_secrets(load_table(spark, source_root, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    place = "x -> concat_ws(':', x.kind, x.start, x.end)"
+    known = f"filter(spans, x -> x.kind in ({', '.join(repr(k) for k in FORMS)}))"
+    return found.select("doc_id", *[F.expr(f"cast(size(filter(spans, x -> x.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in FORMS],
+                        F.expr(f"sha2(array_join(transform({known}, {place}), ','), 256)").alias("base_sha256"),
+                        F.expr(f"array_join(transform(spans, {place}), ',')").alias("spans"))
