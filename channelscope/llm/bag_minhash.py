@@ -137,9 +137,9 @@ def _rare_shingle_pairs(texts: DataFrame, folder: str, threshold: float, shingle
             first = run_starts(slots)
             yield pa.RecordBatch.from_arrays([pa.array(slots[first].astype(np.int64)), pa.array(np.diff(first, append=len(slots)))], ["slot", "n"])
 
-    counted = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counted = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     common = np.zeros(1 << SLOT_BITS, np.int64)
-    common[counted["slot"].to_numpy(np.int64)] = counted["n"].to_numpy(np.int64)
+    common[counted["slot"].to_numpy()] = counted["n"].to_numpy()
     shared = spark.sparkContext.broadcast(common)
 
     def rare(batches):

@@ -79,10 +79,12 @@ def fit_language_model(labelled: DataFrame, lang: str = "lang", text: str = "tex
                 ["lang", "bucket", "n"])
 
     sums = (rows.mapInArrow(run, "lang string, bucket long, n long").groupBy("lang", "bucket")
-            .agg(F.sum("n").alias("n")).toPandas())
-    languages = sorted(sums["lang"].unique())
+            .agg(F.sum("n").alias("n")).toArrow())
+    langs = sums["lang"].combine_chunks().dictionary_encode()
+    languages = sorted(langs.dictionary.to_pylist())
+    place = np.searchsorted(languages, langs.dictionary.to_pylist()) if languages else np.zeros(0, np.int64)
     counts = np.zeros((2 * BUCKETS, len(languages)))
-    counts[sums["bucket"].to_numpy(np.int64), np.searchsorted(languages, sums["lang"].to_numpy(str)) if languages else []] = sums["n"]
+    counts[sums["bucket"].to_numpy(), place[langs.indices.to_numpy()]] = sums["n"].to_numpy()
     grams, scripts = counts[:BUCKETS] + 0.5, counts[BUCKETS:BUCKETS + len(SCRIPTS)]
     return LanguageModel(languages, np.log(grams / grams.sum(0)).T.astype(np.float32, order="C"), scripts > 0.01 * scripts.sum(0))
 

@@ -6,8 +6,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from channelscope.llm.batches import document_key, text_slices
+from channelscope.llm.hash_filter import HashFilter
 from channelscope.llm.words import BASE, BASE_INVERSE, SPACE_BYTES, Words, mix, powers, split_words, text_bytes
 from channelscope.session import fresh_folder
 
@@ -80,32 +82,48 @@ def drop_repeated_spans(docs: DataFrame, run: int = 3, min_words: int = 15, pass
     A run is `run` consecutive sentences, longer where they hold fewer than min_words words, so that
     short stock phrases stay.  `passage` words or more also make a run if they begin and end at the
     units of sentences.  So of every repeated passage of passage + 3 * WINDOW words, however few whole
-    sentences it holds, all but fewer than WINDOW words at each end go.  White space inside a run does not matter.  The first place is the one
-    with the smallest doc_id, then the earliest.  All columns stay as they are but text; the new
-    column removed_sentences counts the sentences that lost words.  An emptied text becomes "", null stays null, and
-    rows that repeat a doc_id count as one document.  Runs are reduced to one row per hash and
-    written before they are joined back.  Both sides of that join then come straight from a shuffle,
-    so adaptive execution can split a passage that a third of all documents share over many tasks.
+    sentences it holds, all but fewer than WINDOW words at each end go.  White space inside a run does not matter.
+    The first place is the one with the smallest doc_id, then the earliest.  All columns stay as they are but text;
+    the new column removed_sentences counts the sentences that lost words, and replaces one of that name.  An emptied
+    text becomes "", null stays null, and rows that repeat a doc_id count as one document.
+
+    All runs are counted by their hash alone.  Only those that may repeat are then gathered with their places,
+    through a filter that every task holds.  They are reduced to one first place per hash and written before they are joined
+    back.  Both sides of that join then come straight from a shuffle, so adaptive execution can split a
+    passage that a third of all documents share over many tasks.
     """
     rest = [c for c in docs.columns if c not in ("text", "removed_sentences")]
     keyed = docs.select(document_key().alias("key"), "text")
+    spark, folder = docs.sparkSession, fresh_folder(docs.sparkSession, "repeated-spans")
 
-    def hash_runs(batches):
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    def runs_of(texts: pa.Array) -> list[np.ndarray]:
+        first, words = sentences(texts)
+        both = word_runs(first, words, run, min_words), word_runs(units(first, words.hashes), words, 1, passage)
+        return [np.concatenate(x) for x in zip(*both)]
+
+    def hashes(batches):
+        for part in text_slices(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(runs_of(part.column("text"))[3].view(np.int64))], ["value"])
+
+    repeated = written(keyed.select("text").mapInArrow(hashes, "value long").groupBy("value").agg(F.count("*").alias("n")).filter("n > 1").select("value"), "repeated")
+    shared = spark.sparkContext.broadcast(HashFilter(repeated))
+
+    def places(batches):
         for part in text_slices(batches):
-            first, words = sentences(part.column("text"))
-            both = word_runs(first, words, run, min_words), word_runs(units(first, words.hashes), words, 1, passage)
-            owner, start, end, value = (np.concatenate(x) for x in zip(*both))
+            owner, start, end, value = runs_of(part.column("text"))
+            kept = np.flatnonzero(shared.value.maybe(value))
             yield pa.RecordBatch.from_arrays(
-                [part.column("key").take(pa.array(owner)), pa.array(value.view(np.int64)), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))],
+                [part.column("key").take(pa.array(owner[kept])), pa.array(value[kept].view(np.int64)), pa.array(start[kept].astype(np.int32)), pa.array(end[kept].astype(np.int32))],
                 ["key", "value", "start", "end"])
 
-    runs = keyed.mapInArrow(hash_runs, "key long, value long, start int, end int")
+    runs = written(keyed.mapInArrow(places, "key long, value long, start int, end int"), "runs")
     place = F.struct("key", "start")
-    folder = fresh_folder(docs.sparkSession, "repeated-spans")
-    (runs.groupBy("value").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first != last").select("value", "first")
-     .write.parquet(f"{folder}/repeated"))
-    repeated = docs.sparkSession.read.parquet(f"{folder}/repeated")
-    covered = (runs.join(repeated, "value").filter(place != F.col("first"))
+    firsts = written(runs.groupBy("value").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first != last").select("value", "first"), "firsts")
+    covered = (runs.join(firsts, "value").filter(place != F.col("first"))
                .groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
     def cut(batches):
@@ -127,8 +145,7 @@ def drop_repeated_spans(docs: DataFrame, run: int = 3, min_words: int = 15, pass
                     removed[i] = np.logical_or.reduceat(gone, begins).sum()
             yield pa.RecordBatch.from_arrays([part.column("rest"), pa.array(kept, pa.string()), pa.array(removed)], ["rest", "text", "removed"])
 
-    whole = docs.select(document_key().alias("key"), "text", F.struct(*rest).alias("rest")).join(covered, "key", "left").select("rest", "text", "spans")
-    kind = whole.schema["rest"].dataType.simpleString()
-    out = whole.mapInArrow(cut, f"rest {kind}, text string, removed int")
+    whole = docs.select(document_key().alias("key"), "text", F.struct(*[F.col(f"`{c}`") for c in rest]).alias("rest")).join(covered, "key", "left").select("rest", "text", "spans")
+    out = whole.mapInArrow(cut, T.StructType([whole.schema["rest"]]).add("text", "string").add("removed", "integer"))
     return out.select(*[F.col("text") if c == "text" else F.col("rest").getField(c).alias(c) for c in docs.columns if c != "removed_sentences"],
                       F.col("removed").alias("removed_sentences"))

@@ -11,7 +11,61 @@ from channelscope.llm.components import connected_components
 from channelscope.llm.vector_blocks import matrix, one_per_id, search_blocks
 from channelscope.session import fresh_folder
 
-LINKS, STEP, GROUP = 12, 16, 512
+LINKS, GROUP, ENTRIES = 12, 256, 8
+CELL, CELLS = 2048, 3
+
+
+def cells(points: np.ndarray, draw: np.random.Generator) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Pivots drawn from the points, one for every 256, and per pivot the points that have it among their CELLS nearest."""
+    if len(points) <= CELL:
+        return points[:1], [np.arange(len(points))]
+    pivots = points[draw.choice(len(points), len(points) // 256, replace=False)]
+    nearest = near_pivots(points, pivots, CELLS)
+    order = np.argsort(nearest.ravel(), kind="stable")
+    return pivots, [part // CELLS for part in np.split(order, np.cumsum(np.bincount(nearest.ravel(), minlength=len(pivots)))[:-1])]
+
+
+def near_pivots(points: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:
+    """The numbers of the `count` pivots nearest to each point."""
+    if count >= len(pivots):
+        return np.broadcast_to(np.arange(len(pivots)), (len(points), len(pivots)))
+    return np.concatenate([np.argpartition(-(points[at:at + GROUP] @ pivots.T), count - 1, axis=1)[:, :count] for at in range(0, len(points), GROUP)])
+
+
+def _keep_best(ids: np.ndarray, like: np.ndarray, rows: np.ndarray, new_ids: np.ndarray, new_like: np.ndarray) -> None:
+    """Put the best of the old and new entries of the given rows into ids and like; an id found twice counts once."""
+    width = ids.shape[1]
+    all_ids, all_like = np.concatenate([ids[rows], new_ids], 1), np.concatenate([like[rows], new_like], 1)
+    by_id = np.argsort(all_ids, axis=1, kind="stable")
+    all_ids, all_like = np.take_along_axis(all_ids, by_id, 1), np.take_along_axis(all_like, by_id, 1)
+    all_like[:, 1:][all_ids[:, 1:] == all_ids[:, :-1]] = -np.inf
+    best = np.argpartition(-all_like, width - 1, axis=1)[:, :width]
+    like[rows] = np.take_along_axis(all_like, best, 1)
+    ids[rows] = np.where(np.isneginf(like[rows]), -1, np.take_along_axis(all_ids, best, 1))
+
+
+def _nearest(points: np.ndarray, links: int, draw: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest others and their similarities, -1 where there are fewer.
+
+    Many points are compared only within their cells, so the work grows little faster than their number.
+    """
+    n = len(points)
+    near, close = np.full((n, links), -1, np.int32), np.full((n, links), -np.inf, np.float32)
+    parts = cells(points, draw)[1]
+    if 1 < len(parts) and max(map(len, parts)) <= n // 2:
+        for part in parts:
+            if len(part) > 1:
+                found, like = _nearest(points[part], min(links, len(part) - 1), draw)
+                _keep_best(near, close, part, np.where(found >= 0, part[found], -1), like)
+        return near, close
+    chance = np.lib.stride_tricks.sliding_window_view(draw.random(2 * n, np.float32) * np.float32(2e-6), n)
+    for at in range(0, n, GROUP):
+        likeness = points[at:at + GROUP] @ points.T
+        likeness += chance[draw.integers(0, n, len(likeness))]
+        likeness[np.arange(len(likeness)), np.arange(at, at + len(likeness))] = -np.inf
+        near[at:at + GROUP] = np.argpartition(-likeness, links - 1, axis=1)[:, :links]
+        close[at:at + GROUP] = np.take_along_axis(likeness, near[at:at + GROUP], 1)
+    return near, close
 
 
 def neighbours(points: np.ndarray) -> np.ndarray:
@@ -24,18 +78,11 @@ def neighbours(points: np.ndarray) -> np.ndarray:
     out = np.full((n, 2 * LINKS), -1, np.int32)
     if not links:
         return out
-    near, close = np.zeros((n, links), np.int32), np.zeros((n, links), np.float32)
-    draw = np.random.default_rng(n)
-    chance = np.lib.stride_tricks.sliding_window_view(draw.random(2 * n, np.float32) * np.float32(2e-6), n)
-    for at in range(0, n, GROUP):
-        likeness = points[at:at + GROUP] @ points.T
-        likeness += chance[draw.integers(0, n, len(likeness))]
-        likeness[np.arange(len(likeness)), np.arange(at, at + len(likeness))] = -np.inf
-        near[at:at + GROUP] = np.argpartition(-likeness, links - 1, axis=1)[:, :links]
-        close[at:at + GROUP] = np.take_along_axis(likeness, near[at:at + GROUP], 1)
+    near, close = _nearest(points, links, np.random.default_rng(n))
     out[:, :links] = near
-    target, source = near.ravel(), np.repeat(np.arange(n, dtype=np.int32), links)
-    order = np.lexsort((-close.ravel(), target))
+    given = near.ravel() >= 0
+    target, source, close = near.ravel()[given], np.repeat(np.arange(n, dtype=np.int32), links)[given], close.ravel()[given]
+    order = np.lexsort((-close, target))
     target, source = target[order], source[order]
     place = np.arange(len(target)) - np.searchsorted(target, target)
     out[target[place < LINKS], LINKS + place[place < LINKS]] = source[place < LINKS]
@@ -43,36 +90,36 @@ def neighbours(points: np.ndarray) -> np.ndarray:
 
 
 class SmallWorld:
-    """Layers of points, each a sixteenth of the one below; a search walks down from the top layer."""
+    """Points with links to near ones below a layer of pivots, which lead a search to where it starts."""
 
     def __init__(self, points: np.ndarray):
-        self.points, self.layers, size = points, [], len(points)
-        order = np.random.default_rng(len(points)).permutation(len(points))
-        while size > 0:
-            members = order[:size]
-            self.layers.append((members, neighbours(points[members])))
-            size = size // STEP if size > 4 * STEP else 0
-
-    def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        self.points = points
+        self.pivots, self.cells = cells(points, np.random.default_rng(len(points)))
+        self.links = neighbours(points)
+
+    def entries(self, queries: np.ndarray, beam: int) -> np.ndarray:
+        """The best points for each query in the cells of its nearest pivots; wider beams look into more cells."""
+        ids, like = np.full((len(queries), ENTRIES), -1, np.int64), np.full((len(queries), ENTRIES), -np.inf, np.float32)
+        nearest = near_pivots(queries, self.pivots, CELLS * beam // 16)
+        order = np.argsort(nearest.ravel(), kind="stable")
+        asked = np.split(order // nearest.shape[1], np.cumsum(np.bincount(nearest.ravel(), minlength=len(self.pivots)))[:-1])
+        for cell, rows in zip(self.cells, asked):
+            members, width = self.points[cell], min(ENTRIES, len(cell))
+            for at in range(0, len(rows) if width else 0, GROUP):
+                some = rows[at:at + GROUP]
+                found = queries[some] @ members.T
+                best = np.argpartition(-found, width - 1, axis=1)[:, :width]
+                _keep_best(ids, like, some, cell[best], np.take_along_axis(found, best, 1))
+        return ids
+
+    def search(self, queries: np.ndarray, entries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """The best `beam` points found for each query and their similarities; -1 where there are fewer."""
-        members, _ = self.layers[-1]
-        likeness = queries @ self.points[members].T
-        entry = members[np.argsort(-likeness, axis=1)[:, :8]]
-        for depth in range(len(self.layers) - 2, -1, -1):
-            members, links = self.layers[depth]
-            place = np.zeros(len(self.points), np.int32)
-            place[members] = np.arange(len(members))
-            found, likeness = self._walk(self.points[members], links, queries, place[entry], beam if depth == 0 else max(16, beam // 4))
-            entry = np.where(found >= 0, members[found], members[found[:, :1]])[:, :8 if depth else None]
-        if len(self.layers) == 1:
-            best = np.argsort(-likeness, axis=1)[:, :beam]
-            return members[best], np.take_along_axis(likeness, best, 1)
-        return np.where(found >= 0, members[found], -1), likeness
+        return self._walk(self.points, self.links, queries, entries, beam)
 
     def _walk(self, points, links, queries, entry, beam):
         """Beam search for all queries at once, four points of each beam per step."""
         rows = np.arange(len(queries))[:, None]
-        seen = np.zeros((len(queries), len(points)), bool)
+        seen = np.zeros((len(queries), len(points) + 1), bool)  # the last column stands for no point
         mark = np.zeros(seen.shape, np.int16)
         ids = np.full((len(queries), beam), -1, np.int64)
         like = np.full(ids.shape, -np.inf, np.float32)
@@ -111,7 +158,7 @@ def audited_beam(graph: SmallWorld, threshold: float, recall: float, samples: in
     queries = (threshold * points[chosen] + np.sqrt(1 - threshold ** 2) * noise).astype(np.float32)
     beam = 16
     while beam < len(points):
-        found, like = graph.search(queries, beam)
+        found, like = graph.search(queries, graph.entries(queries, beam), beam)
         hit = (found == chosen[:, None]).any(1) | (like[:, -1] >= threshold - 1e-3)  # a beam full of links leads to a full comparison
         if hit.mean() >= recall:
             return beam
@@ -124,9 +171,10 @@ def _links(graph: SmallWorld, points: np.ndarray, queries: np.ndarray, threshold
 
     A beam that holds nothing else may have missed links; such queries are compared with all points.
     """
+    entries = graph.entries(queries.astype(np.float32), beam)
     for at in range(0, len(queries), GROUP):
         asked = queries[at:at + GROUP]
-        ids, like = graph.search(asked.astype(np.float32), min(beam, len(points)))
+        ids, like = graph.search(asked.astype(np.float32), entries[at:at + GROUP], min(beam, len(points)))
         full = like[:, -1] >= threshold - 1e-4
         row, col = np.nonzero((like >= threshold - 1e-4) & (ids >= 0) & ~full[:, None])
         found = ids[row, col]
@@ -152,7 +200,7 @@ def _local_groups(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, vec_id: str = "vec_id", embedding: str = "embedding",
-                           recall: float = 0.98, shard_rows: int = 16384, query_rows: int = 65536) -> DataFrame:
+                           recall: float = 0.98, shard_rows: int = 65536, query_rows: int = 16384) -> DataFrame:
     """vec_id, n_links, component_id and kept for every id of vectors.
 
     Vectors link if their cosine, in double precision, is threshold or more.  Every shard of about

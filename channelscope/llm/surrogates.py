@@ -116,7 +116,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     for mark in MARKS:
         marked = marked | F.contains("text", F.lit(mark))
     marked = F.coalesce(marked, F.lit(False))
-    rows = docs.select("text", F.struct(*[c for c in names if c != "text"]).alias("row"))
+    rows = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in names if c != "text"]).alias("row"))
     spark, folder = docs.sparkSession, fresh_folder(docs.sparkSession, "personal-data")
     (rows.filter(marked).withColumn("found", F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)))
      .write.parquet(f"{folder}/found"))

@@ -112,8 +112,12 @@ LETTER_BYTES = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
 
 
 def letter_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-case letters of all texts as bytes, with one space for all else and at both ends, and text offsets."""
+    """Lower-case letters of all texts as bytes, with one space for all else and at both ends, and text offsets.
+
+    Marks belong to letters; a text that holds marks but no letter is empty.
+    """
     texts = pc.utf8_lower(pc.fill_null(texts, "").cast(pa.large_string()))
+    texts = pc.if_else(pc.match_substring_regex(texts, r"\p{L}"), texts, pa.scalar("", pa.large_string()))
     signs = pc.match_substring_regex(texts, r"[^\x00-\x7f\p{L}\p{M}]")
     if pc.any(signs).as_py():
         cleaned = pc.replace_substring_regex(texts.filter(signs), r"[^\x00-\x7f\p{L}\p{M}]+", " ")
