@@ -6,6 +6,7 @@ Tokenizer files are read from the folder named by TOKENIZER_DIR, or the one give
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from channelscope.llm.toxicity import fit_toxicity_model, score_toxicity
 from channelscope.llm.vector_blocks import one_per_id
 
 CONTEXT_TOKENS = 1024
-SURROGATE_KEY = "corpus-surrogates-1"
+KEY_SETTING = "spark.channelscope.surrogateKey"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -36,6 +37,14 @@ def load_table(spark: SparkSession, source_root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_root.rstrip('/')}/{name}.parquet")
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret that surrogates are drawn with, from the session's settings.
+
+    Without the setting each run draws its own, so surrogates hold within a run and nobody can guess values from them.
+    """
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+
+
 def fold(folds: int, doc_id: str = "doc_id") -> Column:
     """A stable fold number of a document, from the CRC of its id as text."""
     return F.crc32(F.col(doc_id).cast("string")) % folds
@@ -77,9 +86,9 @@ def language_job(spark: SparkSession, source_root: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
 
 
-def surrogate_job(spark: SparkSession, source_root: str, key: str = SURROGATE_KEY) -> DataFrame:
+def surrogate_job(spark: SparkSession, source_root: str) -> DataFrame:
     """Every document with personal data and secrets replaced by keyed surrogates."""
-    return replace_personal_data(load_table(spark, source_root, "documents"), key)
+    return replace_personal_data(load_table(spark, source_root, "documents"), surrogate_key(spark))
 
 
 def toxicity_job(spark: SparkSession, source_root: str) -> DataFrame:
