@@ -3,12 +3,13 @@ runs one plan and returns its result as a DataFrame.
 
 Every job has the form job(spark, source_root, ...).  Jobs that persist results write
 below `output_dir`, which defaults to a fresh folder under spark.checkpoint.dir.  They never
-delete files: tables are written as versions (see channelscope.sources.versions), and a model, a
-split of clean and quarantined rows or a batch of scores needs a folder that does not exist yet.
+delete or replace files, so an output must not exist yet; give each run a folder of its own.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,10 @@ from pyspark.sql import functions as F
 from channelscope.config import DEFAULT_CONFIG, ChannelConfig
 from channelscope.operators.quarantine import write_by_reason
 from channelscope.plans import cities as city_plans
-from channelscope.plans import competitors, consumers, evaluation, external, features, quality, runs, sales, scores
+from channelscope.plans import competitors, consumers, evaluation, external, features, flavors, label_reports, quality, runs, sales, scores
 from channelscope.session import cut_lineage, fresh_folder
-from channelscope.sources.tables import load_source, load_sources, source_tables_load
-from channelscope.sources.versions import current_version, write_version
+from channelscope.sources.csv import csv_writer, read_csv
+from channelscope.sources.tables import load_csv_source, load_source, load_sources, source_tables_load
 
 
 def _load(spark: SparkSession, root: str, *names: str):
@@ -28,8 +29,9 @@ def _load(spark: SparkSession, root: str, *names: str):
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write df as parquet, making it the current version below path, and return the written table."""
-    return df.sparkSession.read.parquet(write_version(df, path, lambda rows, folder: rows.write.parquet(folder)))
+    """Write df as parquet to path and return the written table."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 # ---------------------------------------------------------------- sales facts
@@ -189,6 +191,12 @@ def optimal_channel_label_job(spark, root, cfg=DEFAULT_CONFIG):
     return labels_job(spark, root, cfg)
 
 
+def optimal_channel_from_csv_job(spark, root, date_format: str = "dd-MM-yyyy", missing=None, cfg=DEFAULT_CONFIG):
+    """The optimal-channel labels from CSV files of the four sources, with their own date format and missing-value tokens."""
+    sources = [load_csv_source(spark, root, n, date_format, missing) for n in ("retail_sales", "cities", "consumer_survey", "competitor_signals")]
+    return scores.optimal_channel_label(features.scored_weeks(*sources, cfg, checkpoint=True), cfg)
+
+
 def feature_table(spark, root, cfg=DEFAULT_CONFIG, checkpoint: bool = False) -> DataFrame:
     """The feature table as a lazy plan over the five raw sources."""
     (factors,) = _load(spark, root, "market_factors")
@@ -198,11 +206,9 @@ def feature_table(spark, root, cfg=DEFAULT_CONFIG, checkpoint: bool = False) ->
 def channel_feature_table_job(spark, root, output_dir: str | None = None, cfg=DEFAULT_CONFIG):
     """Build the feature table, write it as parquet and as CSV with a header, and return the
     parquet table."""
-    from channelscope.sources.csv import write_csv
-
     out = output_dir or fresh_folder(spark, "channel_feature_table")
     table = write_table(feature_table(spark, root, cfg, checkpoint=True), f"{out}/parquet")
-    write_csv(table, f"{out}/csv")
+    csv_writer(table).csv(f"{out}/csv")
     return table
 
 
@@ -242,6 +248,41 @@ def label_index_map_job(spark, root, cfg=DEFAULT_CONFIG):
     return features.label_index_map(feature_table(spark, root, cfg, checkpoint=True))
 
 
+# ---------------------------------------------------------------- judging the labels
+
+LABEL_SOURCES = ("retail_sales", "cities", "consumer_survey", "competitor_signals")
+
+
+def label_revision_report_job(spark, root, moment: dt.datetime = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc), cfg=DEFAULT_CONFIG):
+    """Labels as they could be known at a past moment beside today's."""
+    at = F.timestamp_seconds(F.lit(moment.timestamp()))
+    sources = load_sources(spark, root, LABEL_SOURCES)
+    known = features.scored_weeks(*[label_reports.known_at(rows, name, at) for name, rows in sources.items()], cfg, checkpoint=True)
+    return label_reports.label_revisions(known, labels_job(spark, root, cfg), at)
+
+
+def label_weight_sensitivity_job(spark, root, cfg=DEFAULT_CONFIG):
+    return label_reports.weight_sensitivity(scored_weeks_job(spark, root, cfg, checkpoint=True), cfg)
+
+
+def label_sales_payoff_job(spark, root, cfg=DEFAULT_CONFIG):
+    """Judge the labels by the following week's sales; the scored rows hold the sales of their own week."""
+    scored = scored_weeks_job(spark, root, cfg, checkpoint=True)
+    return label_reports.sales_payoff(scored, scored, cfg)
+
+
+def prediction_outcome_backfill_job(spark, root, output_dir: str | None = None, cfg=DEFAULT_CONFIG):
+    """Complete the prediction log with labels known since, write it to output_dir/prediction_log.parquet and return it with where outcomes come from."""
+    out = output_dir or fresh_folder(spark, "prediction_outcomes")
+    completed = write_table(label_reports.outcome_backfill(load_source(spark, root, "prediction_log"), labels_job(spark, root, cfg)), f"{out}/outcomes")
+    write_table(completed.drop("outcome"), f"{out}/prediction_log.parquet")
+    return completed
+
+
+def flavor_demand_gap_job(spark, root, cfg=DEFAULT_CONFIG):
+    return flavors.flavor_demand_gap(*_load(spark, root, "consumer_survey", "retail_sales", "products"), cfg)
+
+
 # ---------------------------------------------------------------- data quality
 
 def orphan_keys_report_job(spark, root):
@@ -356,11 +397,10 @@ def market_factors_upsert_job(spark, batches, output_dir: str | None = None):
 def feature_table_csv_round_trip_job(spark, root, output_dir: str | None = None, cfg=DEFAULT_CONFIG):
     """Write the feature table as CSV with a header and read it back with the feature table's declared schema."""
     from channelscope.schemas import FEATURE_TABLE_SCHEMA
-    from channelscope.sources.csv import read_csv, write_csv
 
     out = output_dir or fresh_folder(spark, "feature_table_csv")
-    write_csv(feature_table(spark, root, cfg, checkpoint=True), out)
-    back = read_csv(spark, current_version(spark, out), FEATURE_TABLE_SCHEMA)
+    csv_writer(feature_table(spark, root, cfg, checkpoint=True)).csv(out)
+    back = read_csv(spark, out, FEATURE_TABLE_SCHEMA)
     return back.select("week_start", "city_id", "optimal_channel", "city_name", "festival")
 
 
@@ -374,24 +414,67 @@ def csv_encoding_fallback_read_job(spark, paths, columns=("city_id", "city_name"
 
 # ---------------------------------------------------------------- the channel model
 
-def channel_model_training_job(spark, root, output_dir: str | None = None, cfg=DEFAULT_CONFIG,
-                               run_id: str = "channel-model"):
-    """Train the channel model on the feature table's train rows and evaluate it on the
-    holdout.  Writes below output_dir: the model with its input schema and label mapping
-    (`model`), a run record with parameters and metrics (`run`), the holdout confusion
-    counts (`confusion`) and the holdout predictions (`test_predictions`).  Returns the
-    metrics (metric, value)."""
+def train_and_save(spark, root, out: str, cfg=DEFAULT_CONFIG, run_id: str = "channel-model", before: dt.date | None = None):
+    """Train the channel model on the feature table's train rows, or its weeks before a date, and evaluate it on the holdout.
+
+    Writes below out: the model with its input schema and label mapping (`model`), a run record with parameters
+    and metrics (`run`), the holdout confusion counts (`confusion`) and the holdout predictions (`test_predictions`).
+    Returns the trained pipeline and the metrics (metric, value).
+    """
     from channelscope.plans import model as channel_model
 
-    out = output_dir or fresh_folder(spark, "channel_model")
-    trained, test = channel_model.train_channel_model(feature_table(spark, root, cfg, checkpoint=True))
+    trained, test = channel_model.train_channel_model(feature_table(spark, root, cfg, checkpoint=True), before=before)
     test = write_table(test, f"{out}/test_predictions")
     channel_model.save_model(trained, f"{out}/model")
     metrics = write_table(channel_model.holdout_metrics(test), f"{out}/metrics")
     write_table(channel_model.holdout_confusion(test), f"{out}/confusion")
     params = {**channel_model.TREE_PARAMS, "test_fraction": 0.2, "split_seed": 42}
     write_table(channel_model.run_record(run_id, metrics, params), f"{out}/run")
-    return metrics
+    return trained, metrics
+
+
+def channel_model_training_job(spark, root, output_dir: str | None = None, cfg=DEFAULT_CONFIG, run_id: str = "channel-model"):
+    """Train, save and evaluate the channel model (see train_and_save); return its metrics."""
+    return train_and_save(spark, root, output_dir or fresh_folder(spark, "channel_model"), cfg, run_id)[1]
+
+
+def saved_model_comparison_job(spark, root, candidate_path: str, champion_path: str, output_dir: str | None = None, cfg=DEFAULT_CONFIG):
+    """Score two saved models on the same holdout rows and decide which to deploy.
+
+    Fails if either model is missing.  Writes below output_dir the predictions, a classification report per model
+    (`reports`) and the decision (`decision`), which it returns.
+    """
+    from channelscope.plans import model as channel_model
+
+    models = {role: channel_model.ChannelModel.load(spark, path) for role, path in (("candidate", candidate_path), ("champion", champion_path))}
+    out = output_dir or fresh_folder(spark, "model_comparison")
+    holdout = channel_model.labelled_rows(feature_table(spark, root, cfg, checkpoint=True)).filter(features.holdout_flag())
+    parts = [m.predict(holdout, (*channel_model.KEYS, channel_model.LABEL)).withColumn("role", F.lit(role)) for role, m in models.items()]
+    scored = write_table(parts[0].unionByName(parts[1]), f"{out}/predictions")
+    pairs = evaluation.pair_counts(scored, ["role"], channel_model.LABEL, "predicted_channel")
+    write_table(evaluation.classification_report(pairs, ["role"]), f"{out}/reports")
+    return write_table(channel_model.compare_models(scored), f"{out}/decision")
+
+
+def model_feature_importance_job(spark, model_path: str):
+    """How much a saved channel model relies on each feature."""
+    from channelscope.plans.model import ChannelModel, feature_importance
+
+    return feature_importance(ChannelModel.load(spark, model_path))
+
+
+def next_week_forecast_job(spark, root, output_dir: str | None = None, start: dt.date = dt.date(2024, 7, 1), cfg=DEFAULT_CONFIG):
+    """Foretell each city's optimal channel a week ahead from start on, learning from earlier weeks only.
+
+    A short run of shallow trees is enough, as most cities keep their channel.  Saves the model with its input schema below output_dir.
+    """
+    from channelscope.plans import model as channel_model
+
+    out = output_dir or fresh_folder(spark, "channel_forecast")
+    rows = write_table(feature_table(spark, root, cfg, checkpoint=True), f"{out}/features")
+    trained, forecasts = channel_model.forecast_channels(rows, start, {"maxIter": 10, "maxDepth": 4})
+    channel_model.save_model(trained, f"{out}/model", channel_model.forecast_schema())
+    return write_table(forecasts, f"{out}/forecasts")
 
 
 def channel_classifier_predict_job(spark, root, model_path: str, cfg=DEFAULT_CONFIG):
@@ -401,19 +484,16 @@ def channel_classifier_predict_job(spark, root, model_path: str, cfg=DEFAULT_CON
     return ChannelModel.load(spark, model_path).predict(feature_table(spark, root, cfg, checkpoint=True))
 
 
-def model_round_trip_job(spark, root, model_path: str, output_dir: str | None = None, cfg=DEFAULT_CONFIG):
-    """Load a model, save it to a fresh folder, load that copy in a new session and compare
+def model_round_trip_job(spark, root, trained, output_dir: str | None = None, cfg=DEFAULT_CONFIG):
+    """Save a trained pipeline to a fresh folder, load it in a new session and compare
     predictions on every feature table row: week_start, city_id, before, after."""
-    from channelscope.plans.model import ChannelModel, save_model
+    from channelscope.plans.model import ChannelModel, feature_schema, save_model
 
     rows = feature_table(spark, root, cfg, checkpoint=True)
-    original = ChannelModel.load(spark, model_path)
-    copy_path = output_dir or fresh_folder(spark, "channel_model_copy")
-    save_model(original.pipeline, copy_path, original.schema)
-    fresh = spark.newSession()
-    reloaded = ChannelModel.load(fresh, copy_path)
-    before = original.predict(rows).withColumnRenamed("predicted_channel", "before")
-    after = reloaded.predict(rows).withColumnRenamed("predicted_channel", "after")
+    path = output_dir or fresh_folder(spark, "channel_model_copy")
+    save_model(trained, path)
+    before = ChannelModel(trained, feature_schema()).predict(rows).withColumnRenamed("predicted_channel", "before")
+    after = ChannelModel.load(spark.newSession(), path).predict(rows).withColumnRenamed("predicted_channel", "after")
     return before.join(after, ["week_start", "city_id"], "full")
 
 
@@ -425,7 +505,6 @@ def batch_channel_scoring_job(spark, paths, model_path: str, output_dir: str | N
     """
     from channelscope.plans.model import KEYS, ChannelModel
     from channelscope.schemas import FEATURE_TABLE_SCHEMA
-    from channelscope.sources.csv import read_csv
     from pyspark.sql import types as T
 
     model = ChannelModel.load(spark, model_path)

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from typing import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from channelscope.schemas import SOURCE_SCHEMAS
+from channelscope.sources.csv import MISSING_TOKENS, read_typed_csv
 
 RAW_SOURCES = ("retail_sales", "cities", "consumer_survey", "competitor_signals", "market_factors", "products")
 
@@ -58,6 +60,17 @@ def load_source(spark: SparkSession, root: str, name: str, schema: T.StructType
     return spark.read.schema(schema).parquet(path)
 
 
+def load_csv_source(spark: SparkSession, root: str, name: str, date_format: str, missing: Iterable[str] | None = None) -> DataFrame:
+    """Read the CSV files of one source, at `<root>/<name>.csv` (a file or a folder of parts), with its declared types."""
+    path = f"{root.rstrip('/')}/{name}.csv"
+    try:
+        return read_typed_csv(spark, path, SOURCE_SCHEMAS[name], date_format, MISSING_TOKENS if missing is None else tuple(missing))
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise SourceMissing(f"source {name!r} is missing at {path}") from exc
+
+
 def load_sources(spark: SparkSession, root: str, names: Iterable[str] = RAW_SOURCES, optional: Iterable[str] = ()) -> dict:
     """Load named sources into a dict.  A missing optional source maps to None."""
     optional = set(optional)

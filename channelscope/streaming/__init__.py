@@ -1,4 +1 @@
-"""Streaming jobs: current-state views maintained per micro-batch, and a watermarked
-weekly aggregate that closes weeks after a lateness allowance."""
-
-from channelscope.streaming.incremental import IncrementalView, file_stream
+"""Streaming jobs on Spark's own sinks and state: stored arrivals, running aggregates and a watermarked week."""
