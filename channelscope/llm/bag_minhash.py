@@ -14,6 +14,7 @@ from channelscope.session import fresh_folder
 
 BANDS, ROWS = 16, 4
 SLOT_BITS = 20
+MARKS = 8
 
 
 def weighted_sets(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -128,6 +129,10 @@ def _rare_shingle_pairs(texts: DataFrame, folder: str, threshold: float, shingle
     family is less alike than threshold, so only texts that share something of their own meet.
     From the first one they share, both also have enough shingles left for the overlap of their sizes.
     Any order gives the same result; this one counts shingles in 2 ** SLOT_BITS slots.
+
+    Copies of one text with edits of their own still meet by what they have in common.  So every text also has MARKS * 64
+    bits, each the parity of its shingles with that slot.  Two texts differ in at least as many shingles as bits, and
+    pairs that differ in too many for threshold are dropped as they meet.
     """
     spark = texts.sparkSession
 
@@ -151,16 +156,22 @@ def _rare_shingle_pairs(texts: DataFrame, folder: str, threshold: float, shingle
             size = np.bincount(owner, minlength=part.num_rows)
             place, whole = np.arange(len(owner)) - (np.cumsum(size) - size)[owner], size[owner]
             long, short = (whole - np.ceil(whole * t - 1e-9) for t in (threshold, 2 * threshold / (1 + threshold)))
+            parity = np.bincount(owner * (64 * MARKS) + (hashes & np.uint64(64 * MARKS - 1)).astype(np.int64), minlength=part.num_rows * 64 * MARKS) & 1
+            marks = np.packbits(parity.astype(np.uint8)).view(np.int64).reshape(part.num_rows, MARKS)
             keep = np.flatnonzero((place <= long) & (seen > 1))  # what stands in one text only leads to no other
             rows = part.select(["key", "failed", "component"]).take(pa.array(owner[keep]))
-            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(hashes[keep].view(np.int64)), pa.array(whole[keep]), pa.array((whole - place)[keep]), pa.array((place <= short)[keep])],
-                                             ["key", "failed", "component", "value", "size", "rest", "early"])
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(hashes[keep].view(np.int64)), pa.array(whole[keep]), pa.array((whole - place)[keep]), pa.array((place <= short)[keep]),
+                                              *[pa.array(marks[owner[keep], k]) for k in range(MARKS)]], ["key", "failed", "component", "value", "size", "rest", "early", *bits])
 
-    texts.select("key", "failed", "component", "text").mapInArrow(rare, "key long, failed boolean, component long, value long, size long, rest long, early boolean").write.parquet(f"{folder}/rare")
+    bits = [f"bits{k}" for k in range(MARKS)]
+    schema = "key long, failed boolean, component long, value long, size long, rest long, early boolean" + "".join(f", {b} long" for b in bits)
+    texts.select("key", "failed", "component", "text").mapInArrow(rare, schema).write.parquet(f"{folder}/rare")
     x = spark.read.parquet(f"{folder}/rare")
-    y = x.filter("early").select("value", *[F.col(c).alias(f"{c}_y") for c in ("key", "failed", "component", "size", "rest")])
+    y = x.filter("early").select("value", *[F.col(c).alias(f"{c}_y") for c in ("key", "failed", "component", "size", "rest", *bits)])
+    apart = " + ".join(f"bit_count({b} ^ {b}_y)" for b in bits)
     return (x.join(y, "value").filter(f"component != component_y and (failed or failed_y) and size_y <= size and size_y >= {threshold}D * size - 1e-6"
-                                        f" and least(rest, rest_y) >= {threshold / (1 + threshold)}D * (size + size_y) - 1e-6")
+                                        f" and least(rest, rest_y) >= {threshold / (1 + threshold)}D * (size + size_y) - 1e-6"
+                                        f" and {apart} <= {(1 - threshold) / (1 + threshold)}D * (size + size_y) + 1e-6")
             .select(F.greatest("key", "key_y").alias("a"), F.least("key", "key_y").alias("b")).distinct())
 
 
