@@ -169,7 +169,7 @@ def _rare_shingle_pairs(texts: DataFrame, folder: str, threshold: float, shingle
     x = spark.read.parquet(f"{folder}/rare")
     y = x.filter("early").select("value", *[F.col(c).alias(f"{c}_y") for c in ("key", "failed", "component", "size", "rest", *bits)])
     apart = " + ".join(f"bit_count({b} ^ {b}_y)" for b in bits)
-    return (x.join(y, "value").filter(f"component != component_y and (failed or failed_y) and size_y <= size and size_y >= {threshold}D * size - 1e-6"
+    return (x.join(y, "value").filter(f"component != component_y and (failed or failed_y) and (size_y < size or size_y = size and key_y < key) and size_y >= {threshold}D * size - 1e-6"
                                         f" and least(rest, rest_y) >= {threshold / (1 + threshold)}D * (size + size_y) - 1e-6"
                                         f" and {apart} <= {(1 - threshold) / (1 + threshold)}D * (size + size_y) + 1e-6")
             .select(F.greatest("key", "key_y").alias("a"), F.least("key", "key_y").alias("b")).distinct())
