@@ -8,7 +8,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from channelscope.plans.model import ChannelModel, holdout_metrics, save_model, train_channel_model
+from channelscope.plans.model import (ChannelModel, compare_models, feature_importance, feature_schema, forecast_channels, forecast_examples,
+                                      holdout_metrics, save_model, train_channel_model)
 from channelscope.schemas import FEATURE_TABLE_SCHEMA
 
 LABELS = ["E-commerce_Channel", "General_Trade", "HoReCa", "Modern_Trade", "Q_Commerce"]
@@ -61,3 +62,37 @@ def test_train_save_load_and_predict(spark, features, scratch):
     assert loaded.predict(all_null).first().predicted_channel in LABELS
     with pytest.raises(ValueError, match="lacks feature columns"):
         loaded.predict(features.drop("median_income"))
+
+
+def test_importance_sums_to_one_and_tells_what_matters(features):
+    model = ChannelModel(train_channel_model(features, params={"maxIter": 3})[0], feature_schema())
+    weight = {r.feature: r.importance for r in feature_importance(model).collect()}
+    assert set(weight) == set(feature_schema().fieldNames()) and sum(weight.values()) == pytest.approx(1) and min(weight.values()) >= 0
+    before = {(r.week_start, r.city_id): r.predicted_channel for r in model.predict(features).collect()}
+
+    def moved(name):
+        fixed = features.withColumn(name, F.lit(None).cast(features.schema[name].dataType))
+        return sum(r.predicted_channel != before[r.week_start, r.city_id] for r in model.predict(fixed).collect())
+
+    assert moved(max(weight, key=weight.get)) > moved(min(weight, key=weight.get))
+
+
+def test_the_candidate_needs_a_strictly_higher_accuracy(spark):
+    rows = [(role, "a", guess) for role, guesses in (("candidate", "aab"), ("champion", "abb")) for guess in guesses]
+    got = {r.role: r for r in compare_models(spark.createDataFrame(rows, "role string, optimal_channel string, predicted_channel string")).collect()}
+    assert got["candidate"].deployed and not got["champion"].deployed and got["champion"].accuracy == pytest.approx(1 / 3)
+    tied = compare_models(spark.createDataFrame(rows[:3] + [("champion", "a", g) for g in "aba"], "role string, optimal_channel string, predicted_channel string"))
+    assert {r.role: (r.test_rows, r.deployed) for r in tied.collect()} == {"candidate": (3, False), "champion": (3, True)}
+
+
+def test_forecasts_use_nothing_from_later_weeks(features):
+    start = dt.date(2024, 9, 2)
+    cut = features.filter(F.col("week_start") < F.lit(start))
+    late = F.col("week_start") > F.lit(start)
+    same = lambda rows: {tuple(r) for r in forecast_examples(rows).drop("optimal_channel").filter(~late).collect()}
+    assert same(features) == same(cut)
+    _, rows = forecast_channels(features, start, {"maxIter": 2, "maxDepth": 3})
+    got = rows.collect()
+    assert min(r.week_start for r in got) == start and all(r.predicted_channel in LABELS for r in got)
+    last = features.agg(F.max("week_start")).first()[0]
+    assert {r.actual_channel for r in got if r.week_start > last} == {None}
