@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -126,7 +127,7 @@ def _shards(words: DataFrame, shard_words: int, sample_words: int) -> dict[int,
               .select("length", "word").toArrow())
     trees = {}
     for length, n in sizes.items():
-        sample = chosen.filter(pa.compute.equal(chosen["length"], length))["word"].to_pylist()
+        sample = chosen.filter(pc.equal(chosen["length"], length))["word"].to_pylist()
         if sample:
             trees[length] = plant(letter_counts(code_points(sample)), max(1, len(sample) * shard_words // n))[0]
     return trees
@@ -149,7 +150,7 @@ def near_words(words: DataFrame, shard_words: int = 16384, sample_words: int = 2
         for batch in batches:
             table = pa.Table.from_batches([batch])
             for length in table["length"].unique().to_pylist():
-                part = table.filter(pa.compute.equal(table["length"], length)).select(["word", "n"]).combine_chunks()
+                part = table.filter(pc.equal(table["length"], length)).select(["word", "n"]).combine_chunks()
                 counts = letter_counts(code_points(part["word"].to_pylist()))
                 home = np.zeros(len(part), np.int64)
                 for leaf, rows in reached(trees.get(length, 0), counts, 0, 0):
@@ -163,7 +164,7 @@ def near_words(words: DataFrame, shard_words: int = 16384, sample_words: int = 2
 
     def search(table: pa.Table) -> pa.Table:
         table = table.sort_by([("n", "descending"), ("word", "ascending")]).combine_chunks()  # so the best partner is the first
-        size, target = pa.compute.utf8_length(table["word"]).to_numpy(), table["target"][0].as_py()
+        size, target = pc.utf8_length(table["word"]).to_numpy(), table["target"][0].as_py()
         own, text = np.flatnonzero(table["own"].to_numpy()), table["word"].to_pylist()
         best, found = np.full(len(table), len(table)), np.zeros(len(table), np.int64)
         points = code_points([text[i] for i in own]) if len(own) else None
