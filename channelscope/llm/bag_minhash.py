@@ -15,6 +15,7 @@ from channelscope.session import fresh_folder
 BANDS, ROWS = 16, 4
 SLOT_BITS = 20
 MARKS = 8
+BEFORE = 8
 
 
 def weighted_sets(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -133,6 +134,9 @@ def _rare_shingle_pairs(texts: DataFrame, folder: str, threshold: float, shingle
     Copies of one text with edits of their own still meet by what they have in common.  So every text also has MARKS * 64
     bits, each the parity of its shingles with that slot.  Two texts differ in at least as many shingles as bits, and
     pairs that differ in too many for threshold are dropped as they meet.
+
+    Alike texts share many of these shingles, but need to meet once.  So each shingle also carries the BEFORE rarer ones
+    in front of it, and texts that share one of those do not meet here.  The rarest one they share always stays.
     """
     spark = texts.sparkSession
 
@@ -160,18 +164,24 @@ def _rare_shingle_pairs(texts: DataFrame, folder: str, threshold: float, shingle
             marks = np.packbits(parity.astype(np.uint8)).view(np.int64).reshape(part.num_rows, MARKS)
             keep = np.flatnonzero((place <= long) & (seen > 1))  # what stands in one text only leads to no other
             rows = part.select(["key", "failed", "component"]).take(pa.array(owner[keep]))
-            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(hashes[keep].view(np.int64)), pa.array(whole[keep]), pa.array((whole - place)[keep]), pa.array((place <= short)[keep]),
-                                              *[pa.array(marks[owner[keep], k]) for k in range(MARKS)]], ["key", "failed", "component", "value", "size", "rest", "early", *bits])
+            at = np.arange(len(keep))
+            ahead = np.minimum(at - np.searchsorted(owner[keep], owner[keep]), BEFORE)
+            ends = np.cumsum(ahead)
+            rarer = np.arange(ahead.sum()) + np.repeat(at - ends, ahead)
+            before = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(hashes[keep[rarer]].view(np.int64)))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(hashes[keep].view(np.int64)), pa.array(whole[keep]), pa.array((whole - place)[keep]), pa.array((place <= short)[keep]), before,
+                                              *[pa.array(marks[owner[keep], k]) for k in range(MARKS)]], ["key", "failed", "component", "value", "size", "rest", "early", "before", *bits])
 
     bits = [f"bits{k}" for k in range(MARKS)]
-    schema = "key long, failed boolean, component long, value long, size long, rest long, early boolean" + "".join(f", {b} long" for b in bits)
+    schema = "key long, failed boolean, component long, value long, size long, rest long, early boolean, before array<long>" + "".join(f", {b} long" for b in bits)
     texts.select("key", "failed", "component", "text").mapInArrow(rare, schema).write.parquet(f"{folder}/rare")
     x = spark.read.parquet(f"{folder}/rare")
-    y = x.filter("early").select("value", *[F.col(c).alias(f"{c}_y") for c in ("key", "failed", "component", "size", "rest", *bits)])
+    y = x.filter("early").select("value", *[F.col(c).alias(f"{c}_y") for c in ("key", "failed", "component", "size", "rest", "before", *bits)])
     apart = " + ".join(f"bit_count({b} ^ {b}_y)" for b in bits)
     return (x.join(y, "value").filter(f"component != component_y and (failed or failed_y) and (size_y < size or size_y = size and key_y < key) and size_y >= {threshold}D * size - 1e-6"
                                         f" and least(rest, rest_y) >= {threshold / (1 + threshold)}D * (size + size_y) - 1e-6"
-                                        f" and {apart} <= {(1 - threshold) / (1 + threshold)}D * (size + size_y) + 1e-6")
+                                        f" and {apart} <= {(1 - threshold) / (1 + threshold)}D * (size + size_y) + 1e-6"
+                                        " and not arrays_overlap(before, before_y)")
             .select(F.greatest("key", "key_y").alias("a"), F.least("key", "key_y").alias("b")).distinct())
 
 

@@ -49,7 +49,7 @@ class SortedLists:
             depth = min(depth * 2, n)
 
 
-def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 20, query_rows: int = 1024,
+def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 20, query_rows: int = 65536,
                        vector_rows: int = 8192) -> DataFrame:
     """query_id, rank, vec_id and score: the k vectors with the highest inner product for every query.
 

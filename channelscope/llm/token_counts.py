@@ -40,7 +40,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache: str | None = None,
     Without a cache folder the run starts an empty one below the shared folder.  Text is
     normalised only in that null reads as empty, since any other change could alter its count.
     Copies meet in a partial aggregate before the shuffle, so a text that fills a third of the
-    table costs one row per task.  Repeated rows and null ids each keep a row of their own.
+    table costs one row per task.  Counts are written before they are joined back, so adaptive execution can
+    split such a text's rows over many tasks.  Repeated rows and null ids each keep a row of their own.
     """
     spark = docs.sparkSession
     folder = f"{cache or fresh_folder(spark, 'token-counts')}/tokenizer={tokenizer_version(tokenizer_path)}"
@@ -60,6 +61,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache: str | None = None,
 
     texts.mapInArrow(run, CACHE_SCHEMA).write.mode("append").parquet(folder)
     # Two runs that append at once may both store a text; its count is the same in both.
-    counts = spark.read.schema(CACHE_SCHEMA).parquet(folder).groupBy("digest").agg(F.first("n_tokens").alias("n_tokens"))
+    once = fresh_folder(spark, "token-counts-once")
+    spark.read.schema(CACHE_SCHEMA).parquet(folder).groupBy("digest").agg(F.first("n_tokens").alias("n_tokens")).write.parquet(f"{once}/counts")
+    counts = spark.read.parquet(f"{once}/counts")
     return (keyed.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes"))
             .join(counts, "digest").select("doc_id", "n_bytes", "n_tokens"))
