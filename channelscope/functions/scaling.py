@@ -14,14 +14,14 @@ from typing import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelscope.functions.columns import sql_name
+from channelscope.functions.columns import sql_literal, sql_name
 
 
 class MinMaxFit:
     """Min and max of columns over the non-null values of `fit`.
 
-    scaled(c) is (x - min) / (max - min); a constant column scales to 0, null stays null,
-    and booleans count as 1 and 0.
+    scaled(c) is (x - min) / (max - min); a column constant in `fit` scales to 0, null stays null,
+    and booleans count as 1 and 0.  The figures can be saved as a table, to scale later rows alike.
     """
 
     def __init__(self, fit: DataFrame, columns: Sequence[str], name: str = "_minmax"):
@@ -32,8 +32,19 @@ class MinMaxFit:
             src = f"CAST({sql_name(c)} AS DOUBLE)"
             fields += [f"min({src}) AS lo{i}", f"max({src}) AS hi{i}"]
         # One expression for the whole struct keeps plan building to a few JVM calls.
-        stats = fit.agg(F.expr(f"struct({', '.join(fields)})").alias("s"))
-        self._stats = stats.select("s").scalar()
+        self._fitted = fit.agg(F.expr(f"struct({', '.join(fields)})").alias("s"))
+        self._stats = self._fitted.select("s").scalar()
+
+    def figures(self) -> DataFrame:
+        """column_name, lo and hi of every fitted column."""
+        rows = [f"struct({sql_literal(c)} AS column_name, s.lo{i} AS lo, s.hi{i} AS hi)" for i, c in enumerate(self.columns)]
+        return self._fitted.selectExpr(f"inline(array({', '.join(rows)}))")
+
+    @classmethod
+    def from_figures(cls, figures: DataFrame, columns: Sequence[str]) -> "MinMaxFit":
+        """The fit that figures() described; a column missing there has no range, so it scales to null."""
+        ends = figures.selectExpr("column_name", "explode(array(lo, hi)) AS value")
+        return cls(ends.select(*[F.expr(f"CASE WHEN column_name = {sql_literal(c)} THEN value END").alias(c) for c in dict.fromkeys(columns)]), columns)
 
     def attach(self, df: DataFrame) -> DataFrame:
         """df with the fitted statistics as one struct column; drop it when done."""
@@ -48,7 +59,8 @@ class MinMaxFit:
         """SQL text of the scaled column in an attached frame."""
         i = self.columns.index(column)
         lo, hi = f"{sql_name(self.name)}.lo{i}", f"{sql_name(self.name)}.hi{i}"
-        return (f"((CAST({sql_name(column)} AS DOUBLE) - {lo}) / "
+        x = f"CAST({sql_name(column)} AS DOUBLE)"
+        return (f"(({x} - CASE WHEN {hi} = {lo} THEN {x} ELSE {lo} END) / "
                 f"CASE WHEN ({hi} - {lo}) = 0 THEN 1.0D ELSE ({hi} - {lo}) END)")
 
     def scaled(self, column: str, value: Column | None = None) -> Column:
@@ -58,7 +70,7 @@ class MinMaxFit:
         lo, hi = self.bounds(column)
         x = (value if value is not None else F.col(column)).cast("double")
         span = hi - lo
-        return (x - lo) / F.when(span == 0, F.lit(1.0)).otherwise(span)
+        return (x - F.when(span == 0, x).otherwise(lo)) / F.when(span == 0, F.lit(1.0)).otherwise(span)
 
 
 def min_max_scale(df: DataFrame, columns: Sequence[str] | Mapping[str, str], fit: DataFrame | None = None) -> DataFrame:

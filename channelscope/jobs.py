@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from channelscope.config import DEFAULT_CONFIG, ChannelConfig
 from channelscope.operators.quarantine import write_by_reason
 from channelscope.plans import cities as city_plans
-from channelscope.plans import competitors, consumers, evaluation, external, features, flavors, label_reports, quality, runs, sales, scores
+from channelscope.plans import competitors, consumers, evaluation, external, features, flavors, label_reports, publication, quality, runs, sales, scores
 from channelscope.session import cut_lineage, fresh_folder
 from channelscope.sources.csv import csv_writer, read_csv
 from channelscope.sources.tables import load_csv_source, load_source, load_sources, source_tables_load
@@ -46,6 +46,11 @@ def channel_sales_growth_job(spark, root, cfg=DEFAULT_CONFIG):
     return sales.channel_sales_growth(sales.weekly_channel_sales(retail, cfg), cfg)
 
 
+def sales_feed_gaps_job(spark, root, cfg=DEFAULT_CONFIG):
+    (retail,) = _load(spark, root, "retail_sales")
+    return sales.sales_feed_gaps(retail, cfg)
+
+
 def channel_sales_share_job(spark, root, cfg=DEFAULT_CONFIG):
     (retail,) = _load(spark, root, "retail_sales")
     return sales.channel_sales_share(sales.weekly_channel_sales(retail, cfg), cfg)
@@ -167,6 +172,11 @@ def external_factor_attach_job(spark, root, cfg=DEFAULT_CONFIG):
     return external.external_factor_attach(sales.weekly_channel_sales(retail, cfg), factors)
 
 
+def external_factor_effects_job(spark, root, cfg=DEFAULT_CONFIG):
+    retail, factors = _load(spark, root, "retail_sales", "market_factors")
+    return external.external_factor_effects(sales.weekly_channel_sales(retail, cfg), factors, cfg)
+
+
 # ---------------------------------------------------------------- scores and the feature table
 
 def scored_weeks_job(spark, root, cfg=DEFAULT_CONFIG, checkpoint: bool = False) -> DataFrame:
@@ -265,6 +275,24 @@ def label_weight_sensitivity_job(spark, root, cfg=DEFAULT_CONFIG):
     return label_reports.weight_sensitivity(scored_weeks_job(spark, root, cfg, checkpoint=True), cfg)
 
 
+def label_explanation_job(spark, root, cfg=DEFAULT_CONFIG):
+    return label_reports.label_explanation(scored_weeks_job(spark, root, cfg, checkpoint=True), cfg)
+
+
+def weekly_label_publication_job(spark, root, start: dt.date = dt.date(2024, 7, 1), output_dir: str | None = None, cfg=DEFAULT_CONFIG):
+    """Publish the labels of all weeks before start below output_dir, then add the later ones by the same scaling.
+
+    published tells the former.  Call publication.publish_weeks with the same folder whenever new weeks arrive.
+    """
+    out = output_dir or fresh_folder(spark, "label_publication")
+    retail, cities, survey, signals = _load(spark, root, *LABEL_SOURCES)
+    inputs = (cut_lineage(sales.weekly_channel_sales(retail, cfg)), city_plans.city_income_brackets(cities, cfg),
+              cut_lineage(consumers.consumer_channel_profile(survey, cfg, checkpoint=True)), signals)
+    publication.begin_publication(*inputs, out, start, cfg)
+    publication.publish_weeks(*inputs, out, cfg)
+    return publication.published_labels(spark, out).withColumn("published", F.col("week_start") < F.lit(start))
+
+
 def label_sales_payoff_job(spark, root, cfg=DEFAULT_CONFIG):
     """Judge the labels by the following week's sales; the scored rows hold the sales of their own week."""
     scored = scored_weeks_job(spark, root, cfg, checkpoint=True)

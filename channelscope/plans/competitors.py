@@ -13,6 +13,7 @@ from channelscope.operators.pivots import pair_sums
 
 SIGNAL_COLUMNS = ("signal_id", "week_start", "channel", "brand", "source", "mentions_count",
                   "share_of_voice", "sentiment_score", "captured_at")
+SIGNAL_MEASURES = ("sentiment_score", "mentions_count", "share_of_voice")
 
 
 def unique_signals(signals: DataFrame) -> DataFrame:
@@ -49,16 +50,16 @@ def competitor_brand_weekly(signals: DataFrame, cfg: ChannelConfig = DEFAULT_CON
     )
 
 
-def competitor_sentiment_impact(signals: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG) -> DataFrame:
+def competitor_sentiment_impact(signals: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG, scaling: MinMaxFit | None = None) -> DataFrame:
     """Weekly impact per (week_start, channel, brand).
 
     A signal's impact is mm(sentiment) * (mm(mentions) + mm(share of voice)), each scaled
-    over all unique signals of any week, channel or brand.  Impacts are summed per week,
+    over all unique signals of any week, channel or brand, or by the given scaling.  Impacts are summed per week,
     channel key and normalised brand; null impacts count as 0.
     """
     s = unique_signals(signals)
     # Copies change neither minimum nor maximum, so the fit reads the signals without a shuffle.
-    mm = MinMaxFit(signals, ["sentiment_score", "mentions_count", "share_of_voice"])
+    mm = scaling or MinMaxFit(signals, SIGNAL_MEASURES)
     impact = mm.scaled("sentiment_score") * (mm.scaled("mentions_count") + mm.scaled("share_of_voice"))
     s = mm.attach(s).select(
         "week_start", channel_key("channel", cfg.sales_spellings).alias("channel"), clean_text("brand").alias("brand"),

@@ -57,6 +57,26 @@ def weight_sensitivity(scored: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG, m
     return out.select("market_percent", "labelled_rows", "changed_rows", share.alias("changed_share"), *[f"{c}_rows" for c in cfg.channels])
 
 
+def label_explanation(scored: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per labelled row the second-best channel, how far it lost, and what the lead consists of.
+
+    affinity_part, sentiment_part and sales_part are the winner's weighted terms minus the runner-up's, and add up to
+    margin: the demographic term is the same for all channels.  A negative part speaks for the runner-up.  All are null
+    where only one channel has a score.
+    """
+    affinity = cfg.combined_market_weight * cfg.market_affinity_weight
+    terms = {"margin": "combined_{c}", "affinity_part": f"{affinity!r}D * affinity_{{c}}",
+             "sentiment_part": f"{cfg.combined_market_weight!r}D * market_{{c}} - {affinity!r}D * affinity_{{c}}",
+             "sales_part": f"{cfg.combined_sales_weight!r}D * {{c}}_sales_scaled"}
+    # Sorted by score, then by the order of the channels, which breaks ties as the label does.
+    channels = [F.struct(F.expr(terms["margin"].format(c=c)).alias("margin"), F.lit(-i).alias("place"), F.lit(cfg.labels[c]).alias("label"),
+                         *[F.expr(t.format(c=c)).alias(n) for n, t in terms.items() if n != "margin"]) for i, c in enumerate(cfg.channels)]
+    ranked = F.sort_array(F.filter(F.array(*channels), lambda x: x["margin"].isNotNull()), asc=False)
+    rows = scored.filter("optimal_channel is not null").select("week_start", "city_id", "optimal_channel", ranked.alias("ranked"))
+    first, second = F.get("ranked", F.lit(0)), F.get("ranked", F.lit(1))
+    return rows.select("week_start", "city_id", "optimal_channel", second["label"].alias("runner_up"), *[(first[n] - second[n]).alias(n) for n in terms])
+
+
 def sales_payoff(labels: DataFrame, weekly: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per label: how often its channel sells best a week later, and how often last week's best seller does.
 

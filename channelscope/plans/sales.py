@@ -175,6 +175,32 @@ def sales_by_flavor_channel(retail: DataFrame, products: DataFrame, cfg: Channel
                       F.col("money").cast("double").alias("sales"), F.col("units").cast("long"))
 
 
+def sales_feed_gaps(retail: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Runs of weeks in which a city's channel has no sales lines, though it had some before.
+
+    A gap ends before the channel's next week with lines, or with the latest week of all sales; then it is still open.  A
+    week whose lines sum to 0 is no gap.  city_silent_weeks counts the weeks of the gap in which the city has no lines in
+    any channel, which hints at a missing delivery rather than a channel without sales.  usual_sales is the channel's mean
+    over its weeks with lines.
+
+    Windows hold one row per week and channel of a city, however many lines a city has.
+    """
+    weeks = sales_lines(retail, cfg).groupBy("city_id", "channel", "week_start").agg(F.sum("money").alias("money"))
+    latest = weeks.agg(F.max("week_start").alias("latest")).scalar()
+    city, own = Window.partitionBy("city_id"), Window.partitionBy("city_id", "channel")
+    # nth numbers the weeks in which the city sells anything, so a difference of two counts those in between.
+    rows = weeks.withColumn("nth", F.dense_rank().over(city.orderBy("week_start"))).withColumns({
+        "latest": latest, "city_weeks": F.max("nth").over(city),
+        "next_week": F.lead("week_start").over(own.orderBy("week_start")), "next_nth": F.lead("nth").over(own.orderBy("week_start")),
+        "usual_sales": F.sum("money").over(own).cast("double") / F.count("*").over(own)})
+    end = F.coalesce("next_week", F.date_add("latest", 7))
+    length = (F.datediff(end, "week_start") / 7 - 1).cast("long")
+    active = F.coalesce(F.col("next_nth") - 1, "city_weeks") - F.col("nth")
+    return rows.filter(length > 0).select(
+        "city_id", "channel", F.date_add("week_start", 7).alias("gap_start"), F.date_sub(end, 7).alias("gap_end"), length.alias("weeks"),
+        F.col("next_week").isNull().alias("still_open"), (length - active).alias("city_silent_weeks"), "usual_sales")
+
+
 def late_arrival_report(retail: DataFrame, threshold_days: int = 7) -> DataFrame:
     """Per sales week: stored rows, rows that arrived more than threshold_days late, and the
     longest delay in whole days.  Counts every stored row, repeats and corrections included."""

@@ -56,15 +56,17 @@ def market_sql(mm: MinMaxFit, channel: str, cfg: ChannelConfig) -> str:
     return weighted_sum_sql([(sql_name(f"affinity_{channel}"), cfg.market_affinity_weight), (impact, cfg.market_impact_weight)])
 
 
-def score_rows(rows: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG) -> DataFrame:
+def scaled_columns(cfg: ChannelConfig = DEFAULT_CONFIG) -> list:
+    """The columns of a weekly row that its scores scale."""
+    return [*cfg.demographic_weights, *[pair_column(ch, b) for ch, b in cfg.pairs()], *[f"{c}_sales" for c in cfg.channels]]
+
+
+def score_rows(rows: DataFrame, cfg: ChannelConfig = DEFAULT_CONFIG, scaling: MinMaxFit | None = None) -> DataFrame:
     """Add demographic_score, market_<ch>, <ch>_sales_scaled, combined_<ch> and optimal_channel.
 
-    Scaling is fitted on `rows` themselves, so appending a week can change earlier labels.
+    Without a given scaling it is fitted on `rows` themselves, so appending a week can change earlier labels.
     """
-    fitted = list(cfg.demographic_weights)
-    fitted += [pair_column(ch, b) for ch, b in cfg.pairs()]
-    fitted += [f"{c}_sales" for c in cfg.channels]
-    mm = MinMaxFit(rows, fitted)
+    mm = scaling or MinMaxFit(rows, scaled_columns(cfg))
     # Each score is one SQL expression, so a plan with dozens of scaled terms costs one
     # JVM call per output column to build.
     step = {"demographic_score": demographic_sql(mm, cfg)}

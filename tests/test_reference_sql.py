@@ -38,6 +38,8 @@ def _upsert_factors(spark, root, scratch):
 BATCH_JOBS = {
     "weekly_channel_sales": lambda spark, root, scratch: jobs.weekly_channel_sales_job(spark, root),
     "channel_sales_growth": lambda spark, root, scratch: jobs.channel_sales_growth_job(spark, root),
+    "sales_feed_gaps": lambda spark, root, scratch: jobs.sales_feed_gaps_job(spark, root),
+    "external_factor_effects": lambda spark, root, scratch: jobs.external_factor_effects_job(spark, root),
     "sales_by_flavor_channel": lambda spark, root, scratch: jobs.sales_by_flavor_channel_job(spark, root),
     "competitor_brand_weekly": lambda spark, root, scratch: jobs.competitor_brand_weekly_job(spark, root),
     "accuracy_by_version": lambda spark, root, scratch: jobs.accuracy_by_version_job(spark, root),
