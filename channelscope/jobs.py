@@ -445,19 +445,27 @@ def csv_encoding_fallback_read_job(spark, paths, columns=("city_id", "city_name"
 def train_and_save(spark, root, out: str, cfg=DEFAULT_CONFIG, run_id: str = "channel-model", before: dt.date | None = None):
     """Train the channel model on the feature table's train rows, or its weeks before a date, and evaluate it on the holdout.
 
+    See fit_and_save for what is written and returned.
+    """
+    return fit_and_save(feature_table(spark, root, cfg, checkpoint=True), out, run_id, before)
+
+
+def fit_and_save(table: DataFrame, out: str, run_id: str, before: dt.date | None = None, params: dict | None = None):
+    """Train the channel model on a feature table and evaluate it on the holdout.
+
     Writes below out: the model with its input schema and label mapping (`model`), a run record with parameters
     and metrics (`run`), the holdout confusion counts (`confusion`) and the holdout predictions (`test_predictions`).
     Returns the trained pipeline and the metrics (metric, value).
     """
     from channelscope.plans import model as channel_model
 
-    trained, test = channel_model.train_channel_model(feature_table(spark, root, cfg, checkpoint=True), before=before)
+    trained, test = channel_model.train_channel_model(table, params=params, before=before)
     test = write_table(test, f"{out}/test_predictions")
     channel_model.save_model(trained, f"{out}/model")
     metrics = write_table(channel_model.holdout_metrics(test), f"{out}/metrics")
     write_table(channel_model.holdout_confusion(test), f"{out}/confusion")
-    params = {**channel_model.TREE_PARAMS, "test_fraction": 0.2, "split_seed": 42}
-    write_table(channel_model.run_record(run_id, metrics, params), f"{out}/run")
+    recorded = {**channel_model.TREE_PARAMS, **(params or {}), "test_fraction": 0.2, "split_seed": 42}
+    write_table(channel_model.run_record(run_id, metrics, recorded), f"{out}/run")
     return trained, metrics
 
 
@@ -466,6 +474,50 @@ def channel_model_training_job(spark, root, output_dir: str | None = None, cfg=D
     return train_and_save(spark, root, output_dir or fresh_folder(spark, "channel_model"), cfg, run_id)[1]
 
 
+def channel_model_tuning_job(spark, root, output_dir: str | None = None, settings=None, cfg=DEFAULT_CONFIG):
+    """Try several settings of the channel model on one validating part of the training rows and keep the best.
+
+    Writes below output_dir a record per setting in the form of model_runs (`runs`), all under one new experiment, and
+    below `best` the model of the best setting, trained on all training rows, with its test metrics.  Returns
+    one row per setting with its validation metrics.
+    """
+    from channelscope.plans import model_selection as selection
+
+    out, started = output_dir or fresh_folder(spark, "channel_model_tuning"), dt.datetime.now(dt.timezone.utc)
+    table = write_table(feature_table(spark, root, cfg, checkpoint=True), f"{out}/features")
+    named = {f"tuning-{started:%Y%m%d%H%M%S%f}-{i:03d}": s for i, s in enumerate(settings or selection.SETTINGS)}
+    metrics = write_table(selection.validate_settings(table, named), f"{out}/validation")
+    records = write_table(selection.experiment_runs(metrics, named, "channel-model-tuning", started, dt.datetime.now(dt.timezone.utc)), f"{out}/runs")
+    result = write_table(selection.compare_settings(records), f"{out}/comparison")
+    best = result.filter("best").first()["run_id"]
+    fit_and_save(table, f"{out}/best", best, params=selection.tree_params(named[best]))
+    return result
+
+
+def model_release_replay_job(spark, root, output_dir: str | None = None, dates=None, params: dict | None = None, cfg=DEFAULT_CONFIG):
+    """Replay retraining, comparing and deploying the channel model at past dates.
+
+    Writes below output_dir every candidate (`candidates/<date>`), every decision (`decisions`) and what
+    the deployed models predicted while they were in use (`predictions`).  Returns one row per date.
+    """
+    from channelscope.plans import model as channel_model
+    from channelscope.plans import model_selection as selection
+
+    out, dates = output_dir or fresh_folder(spark, "model_releases"), sorted(set(dates or selection.RELEASES))
+    table = write_table(feature_table(spark, root, cfg, checkpoint=True), f"{out}/features")
+    fits = [lambda d=d: channel_model.train_channel_model(table, params=params, before=d)[0] for d in dates]
+    models = dict(zip(dates, selection.fit_together(spark, fits)))
+    for date, trained in models.items():
+        channel_model.save_model(trained, f"{out}/candidates/{date}")
+    scored = write_table(selection.score_releases(table, models), f"{out}/scored")
+    decided = spark.createDataFrame(selection.decide_releases(selection.release_counts(scored), dates), selection.DECISION_SCHEMA)
+    decisions = write_table(decided, f"{out}/decisions")
+    in_use = [(i + 1, r.model_date) for i, r in enumerate(decisions.orderBy("release_date").collect())]
+    in_use = spark.createDataFrame(in_use, "period int, release_date date")
+    write_table(scored.join(in_use, ["period", "release_date"]).select("release_date", *channel_model.KEYS, channel_model.LABEL, "predicted_channel"), f"{out}/predictions")
+    return decisions.drop("model_date")
+
+
 def saved_model_comparison_job(spark, root, candidate_path: str, champion_path: str, output_dir: str | None = None, cfg=DEFAULT_CONFIG):
     """Score two saved models on the same holdout rows and decide which to deploy.
 

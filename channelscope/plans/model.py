@@ -76,7 +76,7 @@ def build_pipeline(schema: T.StructType, label_indexer: StringIndexerModel, para
                          handleInvalid="keep", stringOrderType="alphabetAsc")
     assemble = VectorAssembler(inputCols=[f"{c}__x" for c in numeric] + [f"{c}__i" for c in categorical],
                                outputCol="features", handleInvalid="keep")
-    trees = GBTClassifier(labelCol="label", featuresCol="features", cacheNodeIds=True, checkpointInterval=10, **params)
+    trees = GBTClassifier(labelCol="label", featuresCol="features", checkpointInterval=10, **params)
     ovr = OneVsRest(classifier=trees, labelCol="label", featuresCol="features", predictionCol="prediction",
                     parallelism=parallelism)
     back = IndexToString(inputCol="prediction", outputCol="predicted_channel", labels=label_indexer.labels)
