@@ -45,7 +45,10 @@ def span_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """
     if not len(starts):
         return np.zeros(0, np.uint64)
-    summed = np.add.reduceat(values * powers(BASE, len(values)), starts)
+    terms = powers(BASE, len(values))
+    terms *= values
+    summed = np.add.reduceat(terms, starts)
+    del terms
     return mix(summed * powers(BASE_INVERSE, len(values))[starts])
 
 
@@ -81,7 +84,9 @@ def split_words(data: np.ndarray, text_offsets: np.ndarray, member: np.ndarray =
     first = text_offsets[:-1][np.diff(text_offsets) > 0]
     start[first] = inside[first]
     starts = np.flatnonzero(start)
-    values = np.where(inside, data.astype(np.uint64) + np.uint64(1), np.uint64(0))
+    values = data.astype(np.uint64)
+    values += np.uint64(1)
+    values *= inside
     return Words(span_hashes(values, starts), starts, np.searchsorted(starts, text_offsets))
 
 
