@@ -10,47 +10,64 @@ from pyspark.sql import functions as F
 from channelscope.llm.vector_blocks import matrix, search_blocks
 
 FIRST_DEPTH = 32
+BATCH = 256
+ROWS = 4096
 
 
 class SortedLists:
-    """A block of integer vectors with one sorted list of rows per dimension."""
+    """A block of integer vectors with one sorted list of rows per dimension, read from both ends.
+
+    Every query reads the lists to the same depths, each twice the one before.  So the rows are kept in the order in
+    which the lists first name them, and a depth stands for the rows up to `ends` and the highest and lowest values not yet passed.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
-        self.order = np.argsort(vectors, axis=0, kind="stable")
-        self.sorted = np.take_along_axis(vectors, self.order, axis=0)
+        n, dims = vectors.shape
+        place = np.minimum(np.arange(n), np.arange(n)[::-1])
+        depths = [min(FIRST_DEPTH, n)]
+        while depths[-1] < n:
+            depths.append(min(depths[-1] * 2, n))
+        depths, first = np.array(depths), np.full(n, n)
+        self.high, self.low = (np.empty((len(depths), dims), vectors.dtype) for _ in range(2))
+        for d in range(dims):
+            order = np.argsort(vectors[:, d], kind="stable")
+            first[order] = np.minimum(first[order], place)
+            self.high[:, d], self.low[:, d] = vectors[order[n - depths], d], vectors[order[depths - 1], d]
+        named = np.argsort(first, kind="stable")
+        self.ids, self.vectors, self.ends = ids[named], vectors[named], np.searchsorted(first[named], depths)
 
-    def top(self, own: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and scores of the k best vectors but `own`; ties go to the smaller id.
+    def top(self, own: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query number, vector id and score of the k best vectors for every query but its own; ties go to the smaller id.
 
-        Each list is read from the end that the query's sign prefers, to twice the depth each
-        time.  A row not yet seen in any list scores at most the sum of the values now reached, so
-        reading stops once that bound is below the kth score.
+        A row that no list has named yet scores at most the sum of the values now reached.  Once that bound is below
+        a query's kth score, the query reads no further.
         """
-        up, down = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
-        n, seen = len(self.ids), self.ids == own
-        rows, scores = np.zeros(0, np.int64), np.zeros(0, self.vectors.dtype)
-        depth = min(FIRST_DEPTH, n)
-        while True:
-            now = np.zeros(n, bool)
-            now[self.order[n - depth:, up].ravel()] = True
-            now[self.order[:depth, down].ravel()] = True
-            if depth == n:  # a query of zeros reads no list
-                now[:] = True
-            new = np.flatnonzero(now & ~seen)
-            seen |= now
-            rows, scores = np.concatenate([rows, new]), np.concatenate([scores, self.vectors[new] @ query])
-            if len(rows) > k:
-                best = np.lexsort((self.ids[rows], -scores))[:k]
-                rows, scores = rows[best], scores[best]
-            bound = self.sorted[n - depth, up] @ query[up] + self.sorted[depth - 1, down] @ query[down]
-            if seen.all() or len(rows) == k and bound < scores.min():
-                return rows, scores
-            depth = min(depth * 2, n)
+        none = np.iinfo(queries.dtype).min if queries.dtype.kind == "i" else -np.inf
+        least = np.full(len(queries), none, queries.dtype)
+        asks, at = np.arange(len(queries)), 0
+        query, row, score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, queries.dtype)
+        for end, high, low in zip(self.ends, self.high, self.low):
+            while at < end and len(asks):
+                stop = min(at + ROWS, end)
+                scores = queries[asks] @ self.vectors[at:stop].T
+                if stop - at > k:  # one more than k, as the query's own row may be among them
+                    least[asks] = np.maximum(least[asks], np.partition(scores, -k - 1, axis=1)[:, -k - 1])
+                q, r = np.nonzero(scores >= least[asks][:, None])
+                other = self.ids[at + r] != own[asks[q]]
+                q, r = q[other], r[other]
+                query, row, score = (np.concatenate(x) for x in ((query, asks[q]), (row, at + r), (score, scores[q, r])))
+                order = np.lexsort((self.ids[row], -score, query))
+                query, row, score = query[order], row[order], score[order]
+                rank = np.arange(len(query)) - np.searchsorted(query, query)
+                least[query[rank == k - 1]] = score[rank == k - 1]
+                query, row, score, at = query[rank < k], row[rank < k], score[rank < k], stop
+            bound = np.maximum(queries[asks], 0) @ high + np.minimum(queries[asks], 0) @ low
+            asks = asks[bound >= least[asks]]
+        return query, self.ids[row], score
 
 
 def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 20, query_rows: int = 65536,
-                       vector_rows: int = 8192) -> DataFrame:
+                       vector_rows: int = 32768) -> DataFrame:
     """query_id, rank, vec_id and score: the k vectors with the highest inner product for every query.
 
     Both inputs have id and vector, an array of whole numbers.  A query never finds its own id.
@@ -61,12 +78,13 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 20, quer
         found = [(np.zeros(0, np.int64),) * 3]
         if left.num_rows and right.num_rows:
             (ids, rows), (query_ids, asked) = matrix(left), matrix(right)
-            exact = np.abs(rows).max() * np.abs(asked).max() * rows.shape[1] < 2.0 ** 53
-            kind = np.float64 if exact else np.int64
+            largest = float(np.abs(rows).max()) * float(np.abs(asked).max()) * rows.shape[1]
+            kind = np.float32 if largest < 2 ** 24 else np.float64 if largest < 2 ** 53 else np.int64
             lists = SortedLists(ids, rows.astype(kind))
-            for own, query in zip(query_ids, asked.astype(kind)):
-                at, scores = lists.top(own, query, k)
-                found.append((np.full(len(at), own), ids[at], scores.astype(np.int64)))
+            for at in range(0, len(asked), BATCH):
+                own = query_ids[at:at + BATCH]
+                query, vec_id, score = lists.top(own, asked[at:at + BATCH].astype(kind), k)
+                found.append((own[query], vec_id, score.astype(np.int64)))
         return pa.table([pa.array(np.concatenate(c)) for c in zip(*found)], ["query_id", "vec_id", "score"])
 
     best = search_blocks(queries, vectors, query_rows, vector_rows, search, "query_id long, vec_id long, score long")

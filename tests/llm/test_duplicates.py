@@ -8,7 +8,7 @@ from channelscope.llm.bag_minhash import near_duplicate_groups, overlap, signatu
 from channelscope.llm.components import connected_components
 from channelscope.llm.sentence_spans import drop_repeated_spans
 from channelscope.llm.small_world import near_duplicate_vectors
-from channelscope.llm.threshold_search import top_inner_products
+from channelscope.llm.threshold_search import SortedLists, top_inner_products
 
 
 def prose(rng, n):
@@ -91,6 +91,18 @@ def test_top_inner_products(spark):
     assert top_inner_products(table.limit(0), table).count() == 0
 
 
+def test_many_queries_read_the_sorted_lists_together():
+    rng = np.random.default_rng(8)
+    v = rng.integers(-9, 10, (9000, 6)) * np.where(np.arange(9000) % 50, 1, 9)[:, None]  # few long vectors, so reading stops early
+    v[:3], v[100:160] = 0, v[50]
+    for kind in (np.float32, np.int64):
+        query, found, score = SortedLists(np.arange(9000), v.astype(kind)).top(np.arange(120), v[:120].astype(kind), 7)
+        for q in range(120):
+            scores = v @ v[q]
+            want = [i for i in np.lexsort((np.arange(9000), -scores)) if i != q][:7]
+            assert found[query == q].tolist() == want and score[query == q].tolist() == scores[want].tolist()
+
+
 def test_near_duplicate_vectors(spark):
     rng = np.random.default_rng(6)
     v = rng.normal(size=(600, 16))
