@@ -14,18 +14,18 @@ from channelscope.llm.batches import text_slices
 from channelscope.llm.words import Words, run_starts, words_of
 from channelscope.session import fresh_folder
 
-WORD_SLICE = 2 << 20
-SLOTS = 1 << 20
+WORD_SLICE = 1 << 20
 PRIOR = 10  # context groups that every word is taken to have besides those seen
-STRONGEST = 2
+SHARPNESS = 3  # how far the words likeliest toxic outweigh the others of a text
 CLASSES = ("toxic", "ordinary")
 
 
 @dataclass
 class ToxicityModel:
-    """words: sorted hashes of words likelier in toxic texts than unseen words are, and by how much.
+    """words: sorted hashes of all words of the labelled texts, and how much likelier toxic each is than an unseen word.
 
-    The amount is the difference of the log-likelihood ratios.  scale and shift turn a text's ratio into a score.
+    The amount is the difference of the log-likelihood ratios, below zero for ordinary words.  scale and shift turn a
+    text's ratio into a score.
     """
 
     words: np.ndarray
@@ -96,8 +96,9 @@ def discounts(counts: dict[int, int]) -> list[float]:
 
 
 def _ratios(counts: DataFrame, all_shared: int, all_words: int) -> DataFrame:
-    """word and ratio: the log-likelihood ratio of each word less that of an unseen one, where that is positive."""
+    """word and ratio: the log-likelihood ratio of each word less that of an unseen one; no rows without both classes."""
     low = counts.groupBy(*[F.least(c, F.lit(5)).alias(c) for c in CLASSES]).agg(F.count("*").alias("n"), *[F.sum(c).alias(f"{c}_all") for c in CLASSES]).collect()
+    both = all(sum(r[f"{c}_all"] for r in low) for c in CLASSES)
     likely, free = {}, {}
     for c in CLASSES:
         less = discounts({k: sum(r.n for r in low if r[c] == k) for k in range(1, 5)})
@@ -106,7 +107,7 @@ def _ratios(counts: DataFrame, all_shared: int, all_words: int) -> DataFrame:
         taken = f"element_at(array({', '.join(f'{x}D' for x in less)}), cast(least({c}, 3) + 1 as int))"
         likely[c] = f"(({c} - {taken}) / {total}D + {free[c]}D * (shared + {PRIOR}) / {all_shared + PRIOR * all_words}D)"
     unseen = float(np.log(free["toxic"] / free["ordinary"]))
-    return counts.select("word", F.expr(f"ln({likely['toxic']}) - ln({likely['ordinary']}) - ({unseen}D)").alias("ratio")).filter("ratio > 0")
+    return counts.select("word", F.expr(f"ln({likely['toxic']}) - ln({likely['ordinary']}) - ({unseen}D)").alias("ratio")).filter(F.lit(both))
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_labelled: int = 40_000) -> ToxicityModel:
@@ -118,7 +119,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_labelled: int = 4
     family of copies counts little, and rare words are judged by how rare they are everywhere.
 
     At most about max_labelled labelled documents take part, drawn by a hash of doc_id; with them, the words of the
-    toxic ones are bounded, and only those can be likelier toxic than unseen words.  No word is left out for being rare.  Every eighth
+    model are bounded.  No word is left out for being rare or ordinary.  Every eighth
     labelled text is not counted but used to turn ratios into probabilities.  Copies of a text count once.  Rows with
     null labels take no part; without both classes every score is low.
     """
@@ -158,29 +159,22 @@ def _calibrate(model: ToxicityModel, ratio: np.ndarray, toxic: np.ndarray) -> To
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] = ()) -> DataFrame:
     """doc_id, ratio and score of every row, and the columns in keep.
 
-    ratio is the toxic less the ordinary log-likelihood of a text's STRONGEST most toxic different words, per word, so a long
-    text can't hide them.  An unseen word counts 0, and so does a likelier ordinary one.  score is the probability that
-    goes with it.  Null and empty texts have ratio 0.
+    Every word of a text counts by its toxic less its ordinary log-likelihood, an unseen one by what both classes back off to.
+    ratio is their soft maximum, ln(1 + sum of exp(SHARPNESS * word)) / SHARPNESS, so a long text can't hide a few toxic
+    words.  score is the probability that goes with it.  Null and empty texts have ratio 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     chosen = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *[F.col(f"`{c}`") for c in dict.fromkeys(["text", *keep])])
 
     def run(batches):
         known = shared.value
-        present = np.zeros(SLOTS, bool)
-        present[known.words >> np.uint64(44)] = True
+        weights = np.exp(SHARPNESS * np.append(known.ratios, 0.0))
         for part in text_slices(batches, slice_bytes=WORD_SLICE):
             words = words_of(part.column("text"))
-            at = np.flatnonzero(present[words.hashes >> np.uint64(44)])
-            place = np.minimum(np.searchsorted(known.words, words.hashes[at]), max(len(known.words) - 1, 0))
-            hit = known.words[place] == words.hashes[at] if len(known.words) else np.zeros(0, bool)
-            owner, place = np.searchsorted(words.offsets, at[hit], side="right") - 1, place[hit]
-            pairs = np.unique(owner * max(len(known.words), 1) + place)
-            owner, value = pairs // max(len(known.words), 1), known.ratios[pairs % max(len(known.words), 1)] if len(pairs) else np.zeros(0)
-            order = np.lexsort((-value, owner))
-            owner, value = owner[order], value[order]
-            first = np.arange(len(owner)) - np.searchsorted(owner, owner) < STRONGEST
-            ratio = np.bincount(owner[first], weights=value[first], minlength=part.num_rows) / STRONGEST
+            place = np.searchsorted(known.words, words.hashes)
+            seen = np.append(known.words, np.uint64(0))[place] == words.hashes
+            weight = weights[np.where(seen, place, len(known.words))]
+            ratio = np.log1p(np.bincount(words.owner(), weights=weight, minlength=part.num_rows)) / SHARPNESS
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *[part.column(c) for c in keep], pa.array(ratio.astype(float)), pa.array(known.score(ratio))],
                                              ["doc_id", *keep, "ratio", "score"])
 

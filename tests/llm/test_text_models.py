@@ -4,6 +4,7 @@ import math
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -109,5 +110,15 @@ def test_toxicity_ratios_equal_plain_python(spark):
         likely[c] = {w: (n - less[min(n, 3)]) / total + free[c] * shared[w] for w, n in counts.items()}
     want = {hashes[w]: math.log(likely[1][w] / likely[0][w]) - math.log(free[1] / free[0]) for w in groups}
     model = fit_toxicity_model(docs, docs.select("doc_id", "toxic"))
-    assert dict(zip(model.words.tolist(), model.ratios)) == pytest.approx({w: x for w, x in want.items() if x > 0})
+    assert dict(zip(model.words.tolist(), model.ratios)) == pytest.approx(want)
     assert hashes["zzz"] in model.words.tolist()
+
+
+def test_every_word_of_a_text_counts_in_its_toxicity(spark):
+    hashes = words_of(pa.array(["bad fine"])).hashes
+    order = np.argsort(hashes)
+    model = toxicity.ToxicityModel(hashes[order], np.array([2.0, -1.0])[order])
+    texts = ["bad fine new", "bad bad", "fine", "new new new", "", None]
+    got = score_toxicity(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).orderBy("doc_id").collect()
+    known = {"bad": 2.0, "fine": -1.0}
+    assert [r.ratio for r in got] == pytest.approx([math.log(1 + sum(math.exp(3 * known.get(w, 0.0)) for w in (t or "").split())) / 3 for t in texts])
