@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,7 +15,10 @@ from channelscope.llm.words import Words, run_starts, words_of
 from channelscope.session import fresh_folder
 
 WORD_SLICE = 1 << 20
-PRIOR = 10  # context groups that every word is taken to have besides those seen
+CONTEXT_BITS = 28
+BUCKET_BITS = 10
+HELD_PAIRS = 3 << 20
+PRIOR = 10  # contexts that every word is taken to have besides those seen
 SHARPNESS = 3  # how far the words likeliest toxic outweigh the others of a text
 CLASSES = ("toxic", "ordinary")
 
@@ -55,19 +58,52 @@ def _training_rows(docs: DataFrame, labels: DataFrame, max_labelled: int) -> Dat
     return once.select("doc_id", "toxic", (F.pmod(F.xxhash64("content"), F.lit(8)) == 0).alias("tune"))
 
 
+def _shared_key(word: str) -> Column:
+    """The leading bits of a word's hash, which name it in the shared counts."""
+    return F.shiftrightunsigned(word, CONTEXT_BITS)
+
+
+def _dealt(pairs: np.ndarray) -> np.ndarray:
+    """Pairs with a first part that depends on both words, so that a frequent word spreads over all buckets; its own inverse."""
+    shift = np.uint64(CONTEXT_BITS - BUCKET_BITS)
+    return pairs ^ (pairs >> shift) << np.uint64(64 - BUCKET_BITS)
+
+
+def _packed(pairs: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket with its different pairs in seven bytes each; the bucket tells the eighth."""
+    pairs = np.unique(_dealt(pairs))
+    buckets = np.arange(1 << BUCKET_BITS)
+    ends = np.append(np.searchsorted(pairs, buckets.astype(np.uint64) << np.uint64(64 - BUCKET_BITS)), len(pairs))
+    data = np.ascontiguousarray(pairs.view(np.uint8).reshape(-1, 8)[:, :7])
+    packed = pa.Array.from_buffers(pa.binary(), len(buckets), [None, pa.py_buffer((ends * 7).astype(np.int32)), pa.py_buffer(data)])
+    return pa.RecordBatch.from_arrays([pa.array(buckets, pa.int32()), packed], ["bucket", "pairs"])
+
+
 def _shared_counts(docs: DataFrame) -> DataFrame:
-    """word and shared: in how many of 64 groups of words before it each word of all texts stands."""
+    """key and shared: how many different words each word of all texts follows.
+
+    A word and the one before it travel as one number, the leading bits of both hashes.
+    """
     def run(batches):
+        low, held = np.uint64(CONTEXT_BITS), np.zeros(0, np.uint64)
         for part in text_slices(batches, slice_bytes=WORD_SLICE):
             words = words_of(part.column("text"))
-            order = np.argsort(words.hashes)
-            hashes, groups = words.hashes[order], np.uint64(1) << (_contexts(words)[order] >> np.uint64(58))
-            first = run_starts(hashes)
-            seen = np.bitwise_or.reduceat(groups, first) if len(first) else groups
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[first].view(np.int64)), pa.array(seen.view(np.int64))], ["word", "groups"])
+            held = np.concatenate([held, np.unique(words.hashes >> low << low | _contexts(words) >> np.uint64(64 - CONTEXT_BITS))])
+            if len(held) > HELD_PAIRS:
+                yield _packed(held)
+                held = held[:0].copy()
+        yield _packed(held)
+
+    def count(table: pa.Table) -> pa.Table:
+        data = np.frombuffer(b"".join(table["pairs"].to_pylist()), np.uint8).reshape(-1, 7)
+        pairs = np.full((len(data), 8), table["bucket"][0].as_py() >> (BUCKET_BITS - 8), np.uint8)
+        pairs[:, :7] = data
+        keys = np.sort(_dealt(np.unique(pairs.view(np.uint64).ravel()))) >> np.uint64(CONTEXT_BITS)
+        first = run_starts(keys)
+        return pa.table([pa.array(keys[first].view(np.int64)), pa.array(np.diff(np.append(first, len(keys))))], ["key", "shared"])
 
-    counted = docs.select("text").mapInArrow(run, "word long, groups long").groupBy("word").agg(F.bit_or("groups").alias("groups"))
-    return counted.select("word", F.bit_count("groups").cast("long").alias("shared"))
+    buckets = docs.select("text").mapInArrow(run, "bucket int, pairs binary").filter("length(pairs) > 0").groupBy("bucket")
+    return buckets.applyInArrow(count, "key long, shared long").groupBy("key").agg(F.sum("shared").alias("shared"))
 
 
 def _class_counts(docs: DataFrame, rows: DataFrame) -> DataFrame:
@@ -134,7 +170,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_labelled: int = 4
     rows = written(_training_rows(docs, labels, max_labelled), "rows")
     shared = written(_shared_counts(docs), "shared")
     everywhere = shared.agg(F.coalesce(F.sum("shared"), F.lit(0)).alias("contexts"), F.count("*").alias("words")).first()
-    counts = written(_class_counts(docs, rows.filter("not tune")).join(shared, "word"), "counts")
+    counts = written(_class_counts(docs, rows.filter("not tune")).withColumn("key", _shared_key("word")).join(shared, "key"), "counts")
     known = _ratios(counts, everywhere.contexts, everywhere.words).toArrow().sort_by("word")
     words = known["word"].to_numpy().view(np.uint64)
     order = np.argsort(words)

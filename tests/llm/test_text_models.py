@@ -97,7 +97,7 @@ def test_toxicity_ratios_equal_plain_python(spark):
     groups, follows = {}, {(c, w): set() for c in (0, 1) for w in hashes}
     for k, text, toxic in rows:
         for before, word in zip(["", *text.split()], text.split()):
-            groups.setdefault(word, set()).add(hashes[before] >> 58)
+            groups.setdefault(word, set()).add(before)
             if k in training:
                 follows[toxic, word].add(before)
     likely, free = {}, {}
@@ -122,3 +122,9 @@ def test_every_word_of_a_text_counts_in_its_toxicity(spark):
     got = score_toxicity(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).orderBy("doc_id").collect()
     known = {"bad": 2.0, "fine": -1.0}
     assert [r.ratio for r in got] == pytest.approx([math.log(1 + sum(math.exp(3 * known.get(w, 0.0)) for w in (t or "").split())) / 3 for t in texts])
+
+
+def test_shared_counts_tell_every_context(spark):
+    texts = [(" ".join(f"w{k} common" for k in range(at, at + 100)),) for at in (0, 50, 50)]
+    got = [r.shared for r in toxicity._shared_counts(spark.createDataFrame(texts, "text string")).collect()]
+    assert sorted(got) == [1] * 149 + [2, 150]
