@@ -136,7 +136,9 @@ def metrics_table(pairs: DataFrame, group: Sequence[str]) -> DataFrame:
     )).alias("_m")).select(*group, "_m.*")
     overall = pairs.groupBy(*group).agg(
         _zero_div(F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("n")).otherwise(0)), F.sum("n")).alias("accuracy"))
-    weighted = per_class.groupBy(*group).agg(_zero_div(F.sum(F.col("f1") * F.col("support")), F.sum("support")).alias("f1_score"))
+    # Added up in order of size, so that the last digit never depends on how Spark deals the classes.
+    parts = F.array_sort(F.collect_list(F.col("f1") * F.col("support")))
+    weighted = per_class.groupBy(*group).agg(_zero_div(F.aggregate(parts, F.lit(0.0), lambda a, x: a + x), F.sum("support")).alias("f1_score"))
     acc = overall.select(*group, F.lit("accuracy").alias("metric"), F.col("accuracy").alias("value"))
     f1 = weighted.select(*group, F.lit("f1_score").alias("metric"), F.col("f1_score").alias("value"))
     return long.unionByName(acc).unionByName(f1)
