@@ -101,7 +101,7 @@ def _sketches(keyed: DataFrame, shingle: int) -> DataFrame:
 def _verified(pairs: DataFrame, threshold: float, shingle: int) -> DataFrame:
     """The pairs (a, b, text_a, text_b) whose shingle multisets overlap by threshold or more."""
     def run(batches):
-        for part in text_slices(batches, "text_a", 4 << 20):
+        for part in text_slices(batches, "text_a"):
             sides = [shingle_hashes(words_of(part.column(c)), shingle) for c in ("text_a", "text_b")]
             found = [overlap(*(h[o[i]:o[i + 1]] for h, o in sides)) >= threshold for i in range(part.num_rows)]
             yield part.select(["a", "b"]).filter(pa.array(found))

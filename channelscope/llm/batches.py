@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 1 << 20  # arrays over the bytes and words of a slice take some fifty times as much
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from channelscope.llm.batches import text_slices
-from channelscope.llm.words import Words, run_starts, words_of
+from channelscope.llm.words import Words, distinct, run_starts, words_of
 from channelscope.session import fresh_folder
 
 WORD_SLICE = 1 << 20
@@ -71,7 +71,7 @@ def _dealt(pairs: np.ndarray) -> np.ndarray:
 
 def _packed(pairs: np.ndarray) -> pa.RecordBatch:
     """One row per bucket with its different pairs in seven bytes each; the bucket tells the eighth."""
-    pairs = np.unique(_dealt(pairs))
+    pairs = distinct(_dealt(pairs))
     buckets = np.arange(1 << BUCKET_BITS)
     ends = np.append(np.searchsorted(pairs, buckets.astype(np.uint64) << np.uint64(64 - BUCKET_BITS)), len(pairs))
     data = np.ascontiguousarray(pairs.view(np.uint8).reshape(-1, 8)[:, :7])
@@ -88,7 +88,7 @@ def _shared_counts(docs: DataFrame) -> DataFrame:
         low, held = np.uint64(CONTEXT_BITS), np.zeros(0, np.uint64)
         for part in text_slices(batches, slice_bytes=WORD_SLICE):
             words = words_of(part.column("text"))
-            held = np.concatenate([held, np.unique(words.hashes >> low << low | _contexts(words) >> np.uint64(64 - CONTEXT_BITS))])
+            held = np.concatenate([held, distinct(words.hashes >> low << low | _contexts(words) >> np.uint64(64 - CONTEXT_BITS))])
             if len(held) > HELD_PAIRS:
                 yield _packed(held)
                 held = held[:0].copy()
@@ -98,7 +98,7 @@ def _shared_counts(docs: DataFrame) -> DataFrame:
         data = np.frombuffer(b"".join(table["pairs"].to_pylist()), np.uint8).reshape(-1, 7)
         pairs = np.full((len(data), 8), table["bucket"][0].as_py() >> (BUCKET_BITS - 8), np.uint8)
         pairs[:, :7] = data
-        keys = np.sort(_dealt(np.unique(pairs.view(np.uint64).ravel()))) >> np.uint64(CONTEXT_BITS)
+        keys = np.sort(_dealt(distinct(pairs.view(np.uint64).ravel()))) >> np.uint64(CONTEXT_BITS)
         first = run_starts(keys)
         return pa.table([pa.array(keys[first].view(np.int64)), pa.array(np.diff(np.append(first, len(keys))))], ["key", "shared"])
 

@@ -30,6 +30,14 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([np.ones(min(len(ordered), 1), bool), ordered[1:] != ordered[:-1]]))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values of an array in ascending order.  Sorts the array itself, so that little else is held."""
+    values.sort()
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    return values[new]
+
+
 def powers(base: np.uint64, n: int) -> np.ndarray:
     """base ** 0, 1, .. n - 1 modulo 2 ** 64."""
     out = np.full(max(n, 1), base, np.uint64)

@@ -3,8 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from channelscope.llm.bag_minhash import near_duplicate_groups, overlap, signatures, weighted_sets
+from channelscope.llm.batches import text_slices
 from channelscope.llm.components import connected_components
 from channelscope.llm.sentence_spans import drop_repeated_spans
 from channelscope.llm.small_world import near_duplicate_vectors
@@ -41,6 +43,13 @@ def test_near_duplicate_texts(spark):
     assert got[203].group_id == 202 and not got[203].kept
 
 
+def test_slices_stay_small_whatever_the_batch():
+    batch = pa.RecordBatch.from_pydict({"text": ["word " * 2000] * 500 + ["word " * 600_000, None]})
+    parts = list(text_slices([batch]))
+    assert sum(p.num_rows for p in parts) == 502 and pa.Table.from_batches(parts).column("text").to_pylist() == batch.column("text").to_pylist()
+    assert all(p.num_rows == 1 or sum(len(t or "") for t in p.column("text").to_pylist()) <= 1 << 20 for p in parts)
+
+
 def test_near_copies_within_a_large_template_family(spark):
     rng = random.Random(8)
     template, rows = prose(rng, 261).split(), []
