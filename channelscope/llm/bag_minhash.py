@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from channelscope.llm.batches import document_key, text_slices
 from channelscope.llm.components import connected_components
+from channelscope.llm.hash_filter import likely_matches
 from channelscope.llm.words import mix, run_starts, shingle_hashes, words_of
 from channelscope.session import fresh_folder
 
@@ -198,7 +199,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, shingle: int
     bucket of thousands gives thousands of pairs and not millions.  A text unlike its leader may still be
     like others of the bucket, as in a large family that shares a template.  So the texts of such
     buckets are also compared with all those outside their group that share enough of their rare shingles.  A text without words links with nothing.  Rows that repeat a doc_id
-    count as one document.  Every table that is joined to a possibly hot key is written first, so both
+    count as one document.  Only texts to be compared are shuffled, the others stay where they are.
+    Every table that is joined to a possibly hot key is written first, so both
     sides come straight from a shuffle and adaptive execution can split that key over many tasks.
     """
     spark = docs.sparkSession
@@ -223,8 +225,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, shingle: int
     pairs = written(led.select("a", "b").distinct(), "pairs")
 
     def compared(pairs: DataFrame, name: str) -> DataFrame:
-        needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-        texts = written(keyed.join(needed, "key", "left_semi").dropDuplicates(["key"]), f"{name}-texts")
+        needed = written(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), f"{name}-keys")
+        texts = written(likely_matches(keyed, needed).join(needed, "key", "left_semi").dropDuplicates(["key"]), f"{name}-texts")
         both = (pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
                 .join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b"))
         return written(_verified(both, threshold, shingle), name)
@@ -234,10 +236,10 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, shingle: int
     unsettled = written(failed.select("band", "value").distinct(), "unsettled")
     known = written(copies.union(alike).distinct(), "known")
     joined = connected_components(known).withColumnRenamed("node", "key")
-    members = (led.join(unsettled, ["band", "value"], "left_semi").select("key").distinct()
-               .join(failed.select("key", F.lit(True).alias("failed")).distinct(), "key", "left").withColumn("failed", F.coalesce("failed", F.lit(False)))
-               .join(joined, "key", "left").withColumn("component", F.coalesce("component", "key")))
-    again = written(keyed.join(members, "key").dropDuplicates(["key"]), "again")
+    members = written(led.join(unsettled, ["band", "value"], "left_semi").select("key").distinct()
+                       .join(failed.select("key", F.lit(True).alias("failed")).distinct(), "key", "left").withColumn("failed", F.coalesce("failed", F.lit(False)))
+                       .join(joined, "key", "left").withColumn("component", F.coalesce("component", "key")), "members")
+    again = written(likely_matches(keyed, members).join(members, "key").dropDuplicates(["key"]), "again")
     further = written(_rare_shingle_pairs(again, folder, threshold, shingle).join(pairs, ["a", "b"], "left_anti"), "further")
     links = written(known.union(compared(further, "further-alike")).distinct(), "links")
     groups = connected_components(links)

@@ -37,3 +37,17 @@ class HashFilter:
         """False for hashes that are surely not in the set."""
         slots = self.slots(hashes)
         return (self.held[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1).astype(bool)
+
+
+def likely_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows whose key is in keys, and few others, so that a join of both moves little more than it needs.
+
+    keys is read twice, so it should be a written table.  Rows with a null key go.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(HashFilter(keys.select(F.xxhash64("key").alias("value"))))
+
+    @F.arrow_udf("boolean")
+    def maybe(hashes: pa.Array) -> pa.Array:
+        return pa.array(shared.value.maybe(hashes.to_numpy()))
+
+    return rows.filter(F.col("key").isNotNull() & maybe(F.xxhash64("key")))

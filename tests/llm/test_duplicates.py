@@ -8,6 +8,7 @@ import pyarrow as pa
 from channelscope.llm.bag_minhash import near_duplicate_groups, overlap, signatures, weighted_sets
 from channelscope.llm.batches import text_slices
 from channelscope.llm.components import connected_components
+from channelscope.llm.hash_filter import likely_matches
 from channelscope.llm.sentence_spans import drop_repeated_spans
 from channelscope.llm.small_world import near_duplicate_vectors
 from channelscope.llm.threshold_search import SortedLists, top_inner_products
@@ -43,6 +44,13 @@ def test_near_duplicate_texts(spark):
     assert got[203].group_id == 202 and not got[203].kept
 
 
+def test_only_texts_with_a_wanted_key_go_into_a_join(spark):
+    rows = spark.range(20_000).selectExpr("if(id = 5, null, id) as key", "repeat('x', int(id % 7)) as text")
+    got = {r.key for r in likely_matches(rows, spark.range(0, 20_000, 50).withColumnRenamed("id", "key")).collect()}
+    assert got >= set(range(0, 20_000, 50)) and len(got) < 2000 and None not in got
+    assert likely_matches(rows, spark.range(0).withColumnRenamed("id", "key")).count() == 0
+
+
 def test_slices_stay_small_whatever_the_batch():
     batch = pa.RecordBatch.from_pydict({"text": ["word " * 2000] * 500 + ["word " * 600_000, None]})
     parts = list(text_slices([batch]))
