@@ -42,6 +42,8 @@ NOT_FEATURES = {"week_start", "city_id", "city_name", LABEL} | {f"combined_{c}"
                                                                ("ecommerce", "general_trade", "horeca", "modern_trade", "qcommerce")}
 EARLIER_LABELS = ("this_week", "week_before")
 MISSING = -1.0e9
+# Training rows per task.  Every task sends its statistics for each level of each tree, so more tasks than that cost more than they save.
+FIT_ROWS = 10_000
 
 # Gradient-boosted trees: depth, learning rate, rounds and seed of the channel model.
 TREE_PARAMS = {"maxDepth": 6, "stepSize": 0.1, "maxIter": 100, "seed": 42}
@@ -93,9 +95,13 @@ def fit_label_indexer(rows: DataFrame) -> StringIndexerModel:
 
 
 def fit_trees(rows: DataFrame, schema: T.StructType, indexer: StringIndexerModel, params: dict | None = None) -> PipelineModel:
-    """Fit the model on indexed rows.  Trees get a bin for every category and one for values unseen in training."""
-    kinds = rows.agg(*[F.count_distinct(c).alias(c) for c in categorical_features(schema)]).first()
-    return build_pipeline(schema, indexer, {"maxBins": max(32, *(n + 1 for n in kinds)), **(params or {})}).fit(rows)
+    """Fit the model on indexed rows.  Trees get a bin for every category and one for values unseen in training.
+
+    The rows are dealt by key over as many tasks as their number needs, however many parts their table came in.
+    """
+    count, *kinds = rows.agg(F.count(F.lit(1)), *[F.count_distinct(c) for c in categorical_features(schema)]).first()
+    dealt = rows.repartition(max(1, -(-count // FIT_ROWS)), *KEYS).sortWithinPartitions(*KEYS)
+    return build_pipeline(schema, indexer, {"maxBins": max(32, *(n + 1 for n in kinds)), **(params or {})}).fit(dealt)
 
 
 def train_channel_model(features: DataFrame, seed: int = 42, test_fraction: float = 0.2, params: dict | None = None, before: dt.date | None = None):

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from channelscope.plans import model as channel_model
 from channelscope.plans.model import (ChannelModel, compare_models, feature_importance, feature_schema, forecast_channels, forecast_examples,
                                       holdout_metrics, save_model, train_channel_model)
 from channelscope.schemas import FEATURE_TABLE_SCHEMA
@@ -64,6 +66,15 @@ def test_train_save_load_and_predict(spark, features, scratch):
         loaded.predict(features.drop("median_income"))
 
 
+def test_tasks_of_a_fit_follow_the_number_of_rows(features, monkeypatch):
+    monkeypatch.setattr(channel_model, "build_pipeline", lambda *_: SimpleNamespace(fit=lambda rows: rows))
+    tasks = lambda rows: rows.rdd.glom().map(len).collect()
+    assert tasks(channel_model.fit_trees(features.repartition(40), feature_schema(), None)) == [600]
+    monkeypatch.setattr(channel_model, "FIT_ROWS", 250)
+    several = tasks(channel_model.fit_trees(features.repartition(40), feature_schema(), None))
+    assert len(several) == 3 and sum(several) == 600 and max(several) < 300
+
+
 def test_importance_sums_to_one_and_tells_what_matters(features):
     model = ChannelModel(train_channel_model(features, params={"maxIter": 3})[0], feature_schema())
     weight = {r.feature: r.importance for r in feature_importance(model).collect()}
