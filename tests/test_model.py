@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from channelscope import jobs
 from channelscope.plans import model as channel_model
 from channelscope.plans.model import (ChannelModel, compare_models, feature_importance, feature_schema, forecast_channels, forecast_examples,
                                       holdout_metrics, save_model, train_channel_model)
@@ -75,6 +76,20 @@ def test_tasks_of_a_fit_follow_the_number_of_rows(features, monkeypatch):
     assert len(several) == 3 and sum(several) == 600 and max(several) < 300
 
 
+def test_one_feature_table_serves_training_comparison_and_round_trip(spark, features, scratch, monkeypatch):
+    built = []
+    monkeypatch.setattr(jobs, "feature_table", lambda *_, **__: built.append(1) or features)
+    monkeypatch.setitem(channel_model.TREE_PARAMS, "maxIter", 2)
+    new, old = f"{scratch}/new", f"{scratch}/old"
+    table, ((model, metrics), _) = jobs.train_and_save(spark, "", {new: None, old: dt.date(2024, 4, 1)})
+    got = {r.role: r for r in jobs.saved_model_comparison_job(spark, "", f"{new}/model", f"{old}/model", table=table).collect()}
+    assert got["candidate"].accuracy == metrics.filter("metric = 'accuracy'").first().value
+    assert got["candidate"].test_rows == got["champion"].test_rows and got["candidate"].deployed != got["champion"].deployed
+    pairs = jobs.model_round_trip_job(spark, "", model, table=table).collect()
+    assert len(pairs) == 600 and all(r.before == r.after and r.before in LABELS for r in pairs)
+    assert len(built) == 1
+
+
 def test_importance_sums_to_one_and_tells_what_matters(features):
     model = ChannelModel(train_channel_model(features, params={"maxIter": 3})[0], feature_schema())
     weight = {r.feature: r.importance for r in feature_importance(model).collect()}
