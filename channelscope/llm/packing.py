@@ -8,9 +8,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from channelscope.llm.batches import text_slices
-from channelscope.llm.tokens import TOKEN_SLICE, load_tokenizer
+from channelscope.llm.tokens import load_tokenizer
 
 PIECES = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
+PACK_SLICE = 2 << 20  # bytes of text taken at once; a task holds its open windows besides
 
 
 class WindowPacker:
@@ -104,7 +105,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, window
             kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names)
 
-        for part in text_slices(batches, slice_bytes=TOKEN_SLICE):
+        for part in text_slices(batches, slice_bytes=PACK_SLICE):
             full = []
             for doc, ids in zip(part.column("doc_id").to_pylist(), tokenizer.encode(part.column("text"))):
                 ids = np.append(ids, end_id).astype("<u4")

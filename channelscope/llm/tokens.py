@@ -18,6 +18,8 @@ import regex
 
 # Bytes of text that share one table; larger slices repeat fewer chunks.
 TOKEN_SLICE = 8 << 20
+# Distinct chunks encoded in one call; as Python strings they take many times their bytes.
+CALL_CHUNKS = 1 << 15
 SPACE = r"[\s\x0b\x{85}\p{Z}]"
 # Latin letters, digits, signs and line breaks: characters whose class is the same in every library.
 PLAIN = r"^[\t\n\r\x20-\x7e\x{a1}-\x{24f}\x{2010}-\x{2027}\x{20ac}]*$"
@@ -72,7 +74,9 @@ class ChunkTable:
         lists = self.chunks(texts.filter(pa.array(~odd)))
         coded = lists.flatten().dictionary_encode()
         index = coded.indices.to_numpy(zero_copy_only=False)
-        values, lengths = self.distinct(coded.dictionary) if len(index) else (np.zeros(0, np.uint32), np.zeros(0, np.int64))
+        none = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        calls = [self.distinct(coded.dictionary.slice(at, CALL_CHUNKS)) for at in range(0, len(coded.dictionary), CALL_CHUNKS)]
+        values, lengths = map(np.concatenate, zip(none, *calls))
         bounds = lists.offsets.to_numpy(zero_copy_only=False).astype(np.int64)
         rest = self.whole(texts.filter(pa.array(odd)).to_pylist()) if odd.any() else []
         return odd, rest, values, lengths, index, bounds - bounds[0]
@@ -89,10 +93,9 @@ class ChunkTable:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, as unsigned 32-bit integers."""
         odd, rest, values, lengths, index, bounds = self._cut(texts)
-        each = lengths[index]
-        ids = gather(values, (np.cumsum(lengths) - lengths)[index], each)
-        ends = np.concatenate([[0], np.cumsum(each)])[bounds]
-        easy = iter([ids[a:b] for a, b in zip(ends[:-1], ends[1:])])
+        starts = np.cumsum(lengths) - lengths
+        # One text at a time: positions take many times the memory of the ids.
+        easy = (gather(values, starts[own], lengths[own]) for own in (index[a:b] for a, b in zip(bounds[:-1], bounds[1:])))
         rest = iter(rest)
         return [np.array(next(rest), np.uint32) if x else next(easy) for x in odd]
 

@@ -1,6 +1,7 @@
 """Token operators against the tokenizer libraries themselves, and packing as an exact cover."""
 
 import os
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,18 @@ def test_chunk_tables_give_the_library_ids(name):
     assert tokenizer.count(pa.array(TEXTS)).tolist() == [len(x) for x in want]
 
 
+def test_encoding_holds_little_more_than_the_ids():
+    tokenizer = load_tokenizer(path(FILES[1]))
+    texts = pa.array([" ".join(f"w{k % 70_000}" for k in range(at, at + 1000)) for at in range(0, 300_000, 1000)])
+    tokenizer.encode(texts.slice(0, 1))
+    tracemalloc.start()
+    ids = tokenizer.encode(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 * sum(map(len, ids))
+    assert [x.tolist() for x in ids[::50]] == tokenizer.whole(texts.to_pylist()[::50])
+
+
 def test_every_vocabulary_entry_encodes_to_itself():
     tokenizer = load_tokenizer(path("word_bpe_49k.json"))
     ranks = tokenizer.fast._mergeable_ranks
